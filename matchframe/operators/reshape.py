@@ -9,13 +9,13 @@ HOME_WIN, DRAW, AWAY_WIN = 0, 1, 2
 OUTCOME_LABELS = ("Home Win", "Draw", "Away Win")
 
 
-def team_rows(matches: DataFrame) -> DataFrame:
+def team_rows(matches: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     """Two rows per match, one from each side's point of view.
 
     ``played`` is true when both goals are known; points (3/1/0) and result
     (W/D/L) are set only then.  ``has_xg`` is true when the side's xg or xga
     is known.  One ``inline`` over a two-element array keeps it a single
-    narrow projection.
+    narrow projection.  ``carry`` names match columns passed through.
     """
     def side(is_home: bool):
         me, op = ("home", "away") if is_home else ("away", "home")
@@ -29,6 +29,7 @@ def team_rows(matches: DataFrame) -> DataFrame:
             F.col(f"{op}_goals").alias("goals_conceded"),
             F.col(f"{me}_xg").alias("xg"),
             F.col(f"{op}_xg").alias("xga"),
+            *[F.col(c).alias(c) for c in carry],
         )
 
     rows = matches.select(F.inline(F.array(side(True), side(False))))
