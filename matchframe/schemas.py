@@ -2,9 +2,27 @@
 
 from __future__ import annotations
 
-from pyspark.sql.types import StructType
+from pyspark.sql.types import (
+    BooleanType, DoubleType, IntegerType, LongType, MapType, StringType, StructField,
+    StructType, TimestampType,
+)
+
+_PRIMITIVES = {
+    "bigint": LongType(), "int": IntegerType(), "double": DoubleType(),
+    "string": StringType(), "boolean": BooleanType(), "timestamp": TimestampType(),
+    "map<string,string>": MapType(StringType(), StringType()),
+}
+
+
+def flat_schema(ddl: str) -> StructType:
+    """A flat ``name type, ...`` schema built without a running session."""
+    fields = []
+    for part in ddl.split(", "):
+        name, dtype = part.strip().split(" ", 1)
+        fields.append(StructField(name, _PRIMITIVES[dtype.strip()], True))
+    return StructType(fields)
 
-MATCH_RESULTS = StructType.fromDDL(
+MATCH_RESULTS = flat_schema(
     "match_id bigint, league string, season int, date timestamp, "
     "home_team string, away_team string, home_goals int, away_goals int, "
     "home_xg double, away_xg double, is_result boolean, "
@@ -12,26 +30,26 @@ MATCH_RESULTS = StructType.fromDDL(
 
 REQUIRED_MATCH_COLUMNS = ("date", "home_team", "away_team", "home_goals", "away_goals")
 
-PLAYER_ABSENCES = StructType.fromDDL(
+PLAYER_ABSENCES = flat_schema(
     "team string, player_name string, player_id bigint, injury_type string, "
     "reason string, position string, league string, season int, "
     "fetch_timestamp timestamp")
 
-RESULTS_PAGES = StructType.fromDDL(
+RESULTS_PAGES = flat_schema(
     "page_id bigint, season int, league string, fetched_at timestamp, html string")
 
-FEED_PAYLOADS = StructType.fromDDL(
+FEED_PAYLOADS = flat_schema(
     "payload_id bigint, endpoint string, league string, season int, "
     "fixture_id bigint, fetched_at timestamp, body string")
 
-TEAM_ALIASES = StructType.fromDDL(
+TEAM_ALIASES = flat_schema(
     "entry_no bigint, team string, aliases map<string,string>")
 
-PREDICTIONS = StructType.fromDDL(
+PREDICTIONS = flat_schema(
     "model string, fold int, match_id bigint, y_true int, y_pred int, "
     "p0 double, p1 double, p2 double")
 
-IMPORTANCE = StructType.fromDDL(
+IMPORTANCE = flat_schema(
     "run_id bigint, feature string, method string, importance double, kept boolean")
 
 # Columns that identify a match or carry its outcome; never model inputs.
