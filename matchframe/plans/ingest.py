@@ -90,11 +90,30 @@ def current_absences(landed: Landed, season: int | None = None) -> DataFrame:
     return inj.withColumn("position", F.lit(None).cast("string"))
 
 
-def unmapped_names(landed: Landed, records: DataFrame) -> DataFrame:
+def name_report(records: DataFrame, aliases: DataFrame, source: str = "site") -> DataFrame:
+    """Every distinct raw home or away name of the page records, mapped or not."""
     fields = pages.header_resolve(records)
     raw = fields.select(F.col("home").alias("raw_name")).unionByName(
         fields.select(F.col("away").alias("raw_name")))
-    return alias_ops.name_report(raw, landed.aliases, "site")
+    return alias_ops.name_report(raw, aliases, source)
+
+
+def unmapped_names(landed: Landed, records: DataFrame) -> DataFrame:
+    return name_report(records, landed.aliases, "site").filter(~F.col("mapped"))
+
+
+def season_union(batches: list[DataFrame], seasons: list[int]) -> DataFrame:
+    """Append per-season batches by column name, each tagged with its season.
+
+    Duplicates are kept and a column missing from a batch is null there.
+    """
+    out = None
+    for batch, season in zip(batches, seasons):
+        tagged = batch.withColumn("season", F.lit(int(season)).cast("int"))
+        out = tagged if out is None else out.unionByName(tagged, allowMissingColumns=True)
+    if out is None:
+        raise ValueError("no batches to append")
+    return out
 
 
 def ingest(spark: SparkSession, landed: Landed, out: str, as_of: Column,
@@ -122,6 +141,6 @@ def ingest(spark: SparkSession, landed: Landed, out: str, as_of: Column,
     sinks.write_snapshot(feed.upcoming_fixtures(src["fixtures"], as_of, upcoming),
                          os.path.join(out, "upcoming"))
     sinks.write_snapshot(all_rejects(landed, src["records"]), os.path.join(out, "rejects"))
-    sinks.write_snapshot(unmapped_names(landed, src["records"]).filter(~F.col("mapped")),
+    sinks.write_snapshot(unmapped_names(landed, src["records"]),
                          os.path.join(out, "unmapped_names"))
     return sinks.read_seasons(spark, matches_path).select(*MATCH_COLUMNS)

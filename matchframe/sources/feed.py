@@ -60,7 +60,8 @@ def envelope_rows(payloads: DataFrame) -> DataFrame:
         .withColumn("position", F.col("position").cast("int"))
 
 
-def _elements(payloads: DataFrame, endpoint: str, schema: str) -> DataFrame:
+def elements(payloads: DataFrame, endpoint: str, schema: str) -> DataFrame:
+    """Envelope rows of one endpoint with the element parsed as ``e``."""
     rows = envelope_rows(payloads.filter(F.col("endpoint") == endpoint))
     return rows.withColumn("e", F.from_json("element", schema))
 
@@ -68,7 +69,7 @@ def _elements(payloads: DataFrame, endpoint: str, schema: str) -> DataFrame:
 def fixtures_flatten(payloads: DataFrame, aliases: DataFrame | None, source: str = "feed") -> DataFrame:
     """Typed fixture rows; teams canonical when an alias table is given."""
     e = F.col("e")
-    df = _elements(payloads, "fixtures", FIXTURE).select(
+    df = elements(payloads, "fixtures", FIXTURE).select(
         "payload_id", "league", "season", "fetched_at", "position",
         e["fixture"]["id"].alias("fixture_id"),
         parsing.kickoff_utc(e["fixture"]["date"]).alias("date"),
@@ -154,7 +155,7 @@ def xg_stat_extract(joined: DataFrame) -> DataFrame:
 
 def injuries_flatten(payloads: DataFrame, aliases: DataFrame | None, source: str = "feed") -> DataFrame:
     e = F.col("e")
-    df = _elements(payloads, "injuries", INJURY).select(
+    df = elements(payloads, "injuries", INJURY).select(
         "payload_id", "position", "league", "season",
         e["team"]["name"].alias("team"),
         e["player"]["name"].alias("player_name"),

@@ -162,8 +162,25 @@ def _extract(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         })
 
 
+# Pages can be several MB each; Arrow batches of this many pages keep a
+# Python worker's memory bounded whatever the session default is.
+PAGES_PER_BATCH = 64
+_BATCH_CONF = "spark.sql.execution.arrow.maxRecordsPerBatch"
+
+
+def _bound_batches(spark) -> None:
+    current = int(spark.conf.get(_BATCH_CONF, "10000"))
+    if current <= 0 or current > PAGES_PER_BATCH:
+        spark.conf.set(_BATCH_CONF, str(PAGES_PER_BATCH))
+
+
 def html_fixture_rows(pages: DataFrame) -> DataFrame:
-    """Pages -> (page_id, season, league, fetched_at, row_no, record)."""
+    """Pages -> (page_id, season, league, fetched_at, row_no, record).
+
+    Pages are independent, so extraction is a narrow per-partition step
+    that scales with the number of executors; no shuffle is involved.
+    """
+    _bound_batches(pages.sparkSession)
     return pages.select("page_id", "season", "league", "fetched_at", "html") \
         .mapInPandas(_extract, RECORD_SCHEMA)
 

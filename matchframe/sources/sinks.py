@@ -16,6 +16,10 @@ from pyspark.sql import functions as F
 
 from matchframe.session import as_instants
 
+# Columns of a stored match table that a season refresh replaces.
+REFRESH_COLUMNS = ("match_id", "season", "date", "home_team", "away_team", "home_goals",
+                   "away_goals", "home_xg", "away_xg")
+
 
 def write_seasons(df: DataFrame, path: str) -> None:
     """Replace the seasons present in ``df`` under ``path``; keep the rest."""
