@@ -40,12 +40,17 @@ def medians(df: DataFrame, columns: Sequence[str], approx: bool = False) -> dict
     return {c: row[c] for c in columns}
 
 
-def _fill(x: Column, value) -> Column:
-    filled = x if value is None else F.coalesce(x, F.lit(float(value)))
+def fill_column(x: Column, value: Column) -> Column:
+    """Null -> ``value``; then +/-inf -> 0; anything left -> 0."""
+    filled = F.coalesce(x, value)
     finite = F.when(filled.isin(INF, NEG_INF), F.lit(0.0)).otherwise(filled)
     return F.coalesce(finite, F.lit(0.0))
 
 
+def _fill(x: Column, value) -> Column:
+    return fill_column(x, F.lit(None if value is None else float(value)).cast("double"))
+
+
 def impute(df: DataFrame, columns: Sequence[str], fill: Mapping[str, float | None]) -> DataFrame:
     """Null -> fill value; then +/-inf -> 0; anything left -> 0."""
     df = as_doubles(df, columns)
