@@ -13,13 +13,20 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matchframe.operators import evaluate, matrix, validation
+from matchframe.operators import evaluate, matrix, models, validation
 from matchframe.plans import training
 from matchframe.session import as_instants, load_table, work_path
 
 # Seasons before this one train the single-split models; this one is scored.
 HOLDOUT_SEASON = 2025
 
+# Jobs that fit a model per walk-forward fold, or refit all three, spend the
+# same boosting budget (rounds x rate) in fewer, larger steps: MLlib runs
+# every boosting round as its own set of Spark jobs, so eleven 300-round
+# three-class fits would be dominated by scheduling, not by the data.
+MULTI_FIT = models.ModelSettings(boosted=models.BoostedParams(rounds=60, rate=0.25))
+FIT_PARALLELISM = 6
+
 
 def _rows(spark: SparkSession, root: str) -> DataFrame:
     return load_table(spark, root, "feature_rows")
@@ -85,7 +92,8 @@ def train_logistic(spark: SparkSession, root: str) -> DataFrame:
 def _backtest(spark: SparkSession, root: str, out: str) -> DataFrame:
     df, features = _training_input(spark, root)
     plan = validation.FoldPlan(n=df.count())
-    preds = training.walk_forward(df, features, plan)
+    preds = training.walk_forward(df, features, plan, settings=MULTI_FIT,
+                                  parallelism=FIT_PARALLELISM)
     path = os.path.join(out, "backtest_predictions")
     preds.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
@@ -106,14 +114,14 @@ def train_and_evaluate(spark: SparkSession, root: str) -> DataFrame:
     df, features = _training_input(spark, root)
     n_folds = preds.select("fold").distinct().count()
     training.refit_and_store(spark, df, features, os.path.join(out, "models"),
-                             metrics=metrics, n_folds=n_folds)
+                             settings=MULTI_FIT, metrics=metrics, n_folds=n_folds)
     return metrics
 
 
 def _stored(spark: SparkSession, root: str) -> tuple[str, DataFrame]:
     df, features = _training_input(spark, root)
     store = os.path.join(_folder(spark, "models"), "store")
-    training.refit_and_store(spark, df, features, store)
+    training.refit_and_store(spark, df, features, store, settings=MULTI_FIT)
     return store, df
 
 

@@ -176,6 +176,9 @@ def refit_and_store(spark: SparkSession, data: DataFrame, features: Sequence[str
         pooled = metrics.filter(F.col("fold").isNull()).select(
             "model", "accuracy", "log_loss", "brier_score")
         meta = meta.join(pooled, "model", "left")
+    else:
+        meta = meta.withColumns({m: F.lit(None).cast("double")
+                                 for m in ("accuracy", "log_loss", "brier_score")})
     meta.coalesce(1).write.mode("overwrite").parquet(os.path.join(root, "metadata"))
 
 

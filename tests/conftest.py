@@ -1,13 +1,19 @@
+import datetime as dt
 import os
 import tempfile
 
 import pytest
 from pyspark.sql import SparkSession
 
+from matchframe import schemas
+
+MATCH_DDL = ("match_id bigint, league string, season int, date timestamp, home_team string, "
+             "away_team string, home_goals int, away_goals int, home_xg double, away_xg double, "
+             "is_result boolean, feed_fixture_id bigint, loaded_at timestamp")
+
 
 def data_dir(sf: str) -> str:
-    root = os.environ["TEST_DATA_DIR"]
-    return os.path.join(root, sf)
+    return os.path.join(os.environ["TEST_DATA_DIR"], sf)
 
 
 @pytest.fixture(scope="session")
@@ -18,6 +24,7 @@ def spark():
         .appName("matchframe-tests")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.ui.enabled", "false")
+        .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.checkpoint.dir", os.path.join(scratch, "checkpoints"))
@@ -43,3 +50,27 @@ def sf0001():
 @pytest.fixture
 def scratch_dir():
     return tempfile.mkdtemp(prefix="matchframe-run-")
+
+
+def day(n: int, hour: int = 15, second: int = 0) -> dt.datetime:
+    """Kickoff ``n`` days after a fixed Saturday in the 2022 season."""
+    return dt.datetime(2022, 9, 3, hour, 0, second) + dt.timedelta(days=n)
+
+
+@pytest.fixture
+def make_matches(spark):
+    """Match rows from (match_id, date, home, away, hg, ag[, hxg, axg])."""
+    def build(rows):
+        full = []
+        for r in rows:
+            mid, date, home, away, hg, ag = r[:6]
+            hxg, axg = (r[6], r[7]) if len(r) > 6 else (None, None)
+            full.append((mid, "L1", 2022, date, home, away, hg, ag, hxg, axg,
+                         hg is not None, None, dt.datetime(2023, 6, 1)))
+        return spark.createDataFrame(full, MATCH_DDL)
+    return build
+
+
+@pytest.fixture
+def absences_schema():
+    return schemas.PLAYER_ABSENCES
