@@ -24,8 +24,8 @@ HOLDOUT_SEASON = 2025
 # same boosting budget (rounds x rate) in fewer, larger steps: MLlib runs
 # every boosting round as its own set of Spark jobs, so eleven 300-round
 # three-class fits would be dominated by scheduling, not by the data.
-MULTI_FIT = models.ModelSettings(boosted=models.BoostedParams(rounds=60, rate=0.25))
-FIT_PARALLELISM = 6
+MULTI_FIT = models.ModelSettings(boosted=models.BoostedParams(rounds=40, rate=0.375))
+FIT_PARALLELISM = 10
 
 
 def _rows(spark: SparkSession, root: str) -> DataFrame:

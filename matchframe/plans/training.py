@@ -98,17 +98,22 @@ def walk_forward(data: DataFrame, features: Sequence[str], plan: validation.Fold
     ``data`` holds match_id, date, target and the feature columns.
     """
     settings = settings or models.ModelSettings()
-    indexed = validation.chronological_index(data.select("match_id", "date"))
-    assigned = validation.assign_folds(indexed, plan).select("fold", "role", "match_id").cache()
+    from pyspark import StorageLevel
+
+    # Positions are computed once; a fold's rows are then a range filter on
+    # the position, with no join against the membership table.
+    indexed = validation.chronological_index(data.select(*ID_COLUMNS, *features)) \
+        .persist(StorageLevel.MEMORY_AND_DISK)
+    assigned = validation.assign_folds(indexed.select("match_id", "idx"), plan)
     stats = fold_statistics(assigned, data, features)
-    base = data.select(*ID_COLUMNS, *features)
+    bounds = {b[0]: b[2:] for b in plan.bounds()}
+    idx = F.col("idx")
 
     def task(name: str, fold: int) -> DataFrame:
-        rows = assigned.filter(F.col("fold") == fold)
-        train = base.join(rows.filter(F.col("role") == "train").select("match_id"), "match_id")
-        val = base.join(rows.filter(F.col("role") == "validation").select("match_id"), "match_id")
-        train = apply_statistics(train, features, stats[fold])
-        val = apply_statistics(val, features, stats[fold])
+        train_end, val_start, val_end = bounds[fold]
+        train = apply_statistics(indexed.filter(idx < train_end), features, stats[fold])
+        val = apply_statistics(indexed.filter((idx >= val_start) & (idx < val_end)),
+                               features, stats[fold])
         out = _fit_and_score(name, train, val, features, settings)
         return out.select(F.lit(name).alias("model"), F.lit(fold).cast("int").alias("fold"),
                           "match_id", F.col("target").cast("int").alias("y_true"),
