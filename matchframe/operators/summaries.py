@@ -35,3 +35,17 @@ def target_distribution(matrix: DataFrame) -> DataFrame:
     # One row per class: the unpartitioned window sees at most three rows.
     total = F.sum("n").over(Window.partitionBy())
     return counts.withColumn("pct", F.bround(100.0 * F.col("n") / total, 1))
+
+
+# Reference SQL (DuckDB) over ``feature_rows``.
+TARGET_DISTRIBUTION_SQL = """
+SELECT target, count(*) AS n, round_even(100.0 * count(*) / sum(count(*)) OVER (), 1) AS pct
+FROM feature_rows GROUP BY target
+"""
+
+CLASS_WEIGHTS_SQL = """
+WITH c AS (SELECT target, count(*) AS nc FROM feature_rows GROUP BY target),
+t AS (SELECT sum(nc) AS n, count(*) AS k FROM c)
+SELECT f.match_id, f.target, t.n / (t.k * c.nc) AS weight
+FROM feature_rows f JOIN c ON c.target = f.target JOIN t ON TRUE
+"""
