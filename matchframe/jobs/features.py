@@ -7,6 +7,7 @@
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,7 +16,7 @@ from matchframe import schemas
 from matchframe.functions import calendar
 from matchframe.operators import form, h2h, reshape, squad, summaries
 from matchframe.plans import features as plan
-from matchframe.session import load_table
+from matchframe.session import load_table, work_path
 from matchframe.sources import matches as src
 from matchframe.sources.files import read_numbered
 
@@ -168,7 +169,32 @@ def squad_join(spark: SparkSession, root: str) -> DataFrame:
 
 
 def feature_matrix(spark: SparkSession, root: str) -> DataFrame:
-    return plan.feature_matrix(matches(spark, root), absences(spark, root))
+    """Build and write the matrix with its target distribution and dead-column
+    report; return the written matrix."""
+    out = work_path(spark, "feature_matrix", uuid.uuid4().hex)
+    return plan.write_feature_matrix(spark, matches(spark, root), absences(spark, root), out)
+
+
+def xg_differentials(spark: SparkSession, root: str) -> DataFrame:
+    return plan.form_differentials(matches(spark, root)).select(
+        "match_id", "xg_diff_advantage", "defensive_vulnerability_diff", "overperformance_diff")
+
+
+def congestion_differentials(spark: SparkSession, root: str) -> DataFrame:
+    return plan.form_differentials(matches(spark, root)).select(
+        "match_id", "congestion_disadvantage_diff", "heavy_congestion_diff")
+
+
+def squad_differentials(spark: SparkSession, root: str) -> DataFrame:
+    a = absences(spark, root)
+    df = squad.squad_join(matches(spark, root), squad.squad_impact(a), not a.isEmpty())
+    return df.select("match_id", "missing_xg_impact_diff", "missing_defense_impact_diff",
+                     "squad_strength_ratio")
+
+
+def side_feature_join(spark: SparkSession, root: str) -> DataFrame:
+    """Every team feature put back on its match as home_ and away_ columns."""
+    return plan.sides(plan.team_history(matches(spark, root)), plan.TEAM_FEATURES)
 
 
 def feature_rows(spark: SparkSession, root: str) -> DataFrame:
