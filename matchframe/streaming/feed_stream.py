@@ -29,6 +29,9 @@ from matchframe.session import as_instants
 from matchframe.sources import aliases as alias_ops
 from matchframe.sources import feed
 
+_STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 STATE_COLUMNS = ("date", "home_team", "away_team", "home_goals", "away_goals", "status",
                  "venue", "round", "fetched_at")
 OUTPUT_COLUMNS = ("fixture_id",) + STATE_COLUMNS
@@ -77,7 +80,14 @@ class FeedStream:
                 .parquet(self.landing))
 
     def run(self, spark: SparkSession, files_per_trigger: int = 1, available_now: bool = True):
-        """Process the landed payloads; with ``available_now`` stop when done."""
+        """Process the landed payloads; with ``available_now`` stop when done.
+
+        The state store keeps one entry per fixture; unless the session names
+        a provider, it is RocksDB-backed so that large state lives on local
+        disk instead of the executor heap.
+        """
+        if not spark.conf.get(_STATE_PROVIDER, None):
+            spark.conf.set(_STATE_PROVIDER, _ROCKSDB)
         payloads = as_instants(self.source(spark, files_per_trigger))
         state = latest_state(fixture_elements(payloads))
         updates_path = self.updates
