@@ -40,12 +40,15 @@ def checkpoint_root(spark: SparkSession) -> str:
 
     Jobs that cut lineage or keep streaming state write below it.  The
     setting belongs to the cluster; this helper only reads it and registers
-    it with the SparkContext.
+    it with the SparkContext.  When it is unset, a folder below the
+    session's warehouse directory is used.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a shared folder")
+        # Without a checkpoint folder, use one below the session's warehouse,
+        # which the cluster also names and shares; never a local temp folder.
+        warehouse = spark.conf.get("spark.sql.warehouse.dir")
+        root = warehouse.rstrip("/") + "/_matchframe_work"
     sc = spark.sparkContext
     if sc.getCheckpointDir() is None:
         sc.setCheckpointDir(root)
