@@ -12,6 +12,7 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -173,8 +174,10 @@ def upcoming_fixtures(spark: SparkSession, root: str, as_of: dt.datetime = DEFAU
 # -- merge and sinks -------------------------------------------------------
 
 def source_merge(spark: SparkSession, root: str) -> DataFrame:
-    src = plan.parsed_sources(landed(spark, root))
-    return plan.source_merge(src["html"], src["xg"])
+    src = landed(spark, root)
+    records = pages.html_fixture_rows(src.pages).persist(StorageLevel.MEMORY_AND_DISK)
+    parsed = plan.parsed_sources(src, records)
+    return plan.source_merge(parsed["html"], parsed["xg"])
 
 
 def raw_season_sink(spark: SparkSession, root: str) -> DataFrame:

@@ -13,9 +13,9 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matchframe.operators import evaluate, matrix, models, validation
+from matchframe.operators import matrix, models, validation
 from matchframe.plans import training
-from matchframe.session import as_instants, load_table, work_path
+from matchframe.session import load_table, work_path
 
 # Seasons before this one train the single-split models; this one is scored.
 HOLDOUT_SEASON = 2025
@@ -146,11 +146,3 @@ def model_store(spark: SparkSession, root: str) -> DataFrame:
 def model_catalog(spark: SparkSession, root: str) -> DataFrame:
     store_root, _ = _stored(spark, root)
     return training.model_catalog(spark, store_root)
-
-
-def stored_predictions(spark: SparkSession, root: str) -> DataFrame:
-    return as_instants(load_table(spark, root, "backtest_predictions"))
-
-
-def comparison_of_stored(spark: SparkSession, root: str) -> DataFrame:
-    return evaluate.model_comparison(stored_predictions(spark, root))

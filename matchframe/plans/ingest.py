@@ -61,8 +61,14 @@ class Landed:
     aliases: DataFrame
 
 
-def parsed_sources(landed: Landed) -> dict[str, DataFrame]:
-    records = pages.html_fixture_rows(landed.pages)
+def parsed_sources(landed: Landed, records: DataFrame | None = None) -> dict[str, DataFrame]:
+    """Page records, typed page results, feed fixtures and feed xG rows.
+
+    ``records`` are the extracted page records when a caller already holds
+    them (extraction is the costly Python step, so it should run once).
+    """
+    if records is None:
+        records = pages.html_fixture_rows(landed.pages)
     results = pages.html_results(records, landed.aliases, "site")
     fixtures = feed.fixtures_flatten(landed.payloads, landed.aliases, "feed")
     xg = feed.xg_fixtures_flatten(landed.payloads, landed.aliases, "feed")
@@ -128,7 +134,12 @@ def ingest(spark: SparkSession, landed: Landed, out: str, as_of: Column,
     if season is not None:
         landed = Landed(landed.pages.filter(F.col("season") == season),
                         landed.payloads.filter(F.col("season") == season), landed.aliases)
-    src = parsed_sources(landed)
+    # Page extraction runs once: its records are written with the run's
+    # outputs and every later step reads them back.
+    records_path = os.path.join(out, "_page_records" if season is None else f"_page_records_{season}")
+    pages.html_fixture_rows(landed.pages).write.mode("overwrite").parquet(records_path)
+    records = sinks.read_snapshot(spark, records_path)
+    src = parsed_sources(landed, records)
     matches = source_merge(src["html"], src["xg"])
     matches_path = os.path.join(out, "matches")
     sinks.write_seasons(matches, matches_path)

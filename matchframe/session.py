@@ -58,3 +58,15 @@ def checkpoint_root(spark: SparkSession) -> str:
 def work_path(spark: SparkSession, *parts: str) -> str:
     """A path below the shared checkpoint folder, for job-owned tables."""
     return os.path.join(checkpoint_root(spark), *parts)
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """At least one partition per core for a CPU-heavy step.
+
+    Only an input that scans into fewer partitions than the cluster has
+    cores is repartitioned; a well-split input is left as it is.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df

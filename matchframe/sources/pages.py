@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matchframe.functions import parsing
+from matchframe.session import spread
 from matchframe.sources import aliases as alias_ops
 
 SCHEDULE_ID = re.compile(r"sched_\d{4}-\d{4}")
@@ -177,11 +178,13 @@ def _bound_batches(spark) -> None:
 def html_fixture_rows(pages: DataFrame) -> DataFrame:
     """Pages -> (page_id, season, league, fetched_at, row_no, record).
 
-    Pages are independent, so extraction is a narrow per-partition step
-    that scales with the number of executors; no shuffle is involved.
+    Pages are independent, so extraction is a per-partition step that
+    scales with the number of executors.  A pages table that scans into
+    fewer partitions than there are cores (a few large row groups) is first
+    spread round-robin, so the Python parsing uses every core.
     """
     _bound_batches(pages.sparkSession)
-    return pages.select("page_id", "season", "league", "fetched_at", "html") \
+    return spread(pages).select("page_id", "season", "league", "fetched_at", "html") \
         .mapInPandas(_extract, RECORD_SCHEMA)
 
 
