@@ -175,6 +175,16 @@ def feature_matrix(spark: SparkSession, root: str) -> DataFrame:
     return plan.write_feature_matrix(spark, matches(spark, root), absences(spark, root), out)
 
 
+def fixture_features(spark: SparkSession, root: str) -> DataFrame:
+    """Pre-match features of every unplayed fixture: the scoring input.
+
+    Each side carries the state after its latest played match; the
+    head-to-head record covers the pair's played meetings before it.
+    """
+    fm = plan.feature_matrix(matches(spark, root), absences(spark, root), played_only=False)
+    return fm.filter(F.col("target").isNull()).drop("target")
+
+
 def xg_differentials(spark: SparkSession, root: str) -> DataFrame:
     return plan.form_differentials(matches(spark, root)).select(
         "match_id", "xg_diff_advantage", "defensive_vulnerability_diff", "overperformance_diff")

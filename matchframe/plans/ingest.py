@@ -143,7 +143,11 @@ def ingest(spark: SparkSession, landed: Landed, out: str, as_of: Column,
     matches = source_merge(src["html"], src["xg"])
     matches_path = os.path.join(out, "matches")
     sinks.write_seasons(matches, matches_path)
-    keyed = matches.withColumn("match_id", F.xxhash64("date", "home_team", "away_team"))
+    # Season totals read the written seasons back instead of merging again.
+    stored = sinks.read_seasons(spark, matches_path)
+    if season is not None:
+        stored = stored.filter(F.col("season") == season)
+    keyed = stored.withColumn("match_id", F.xxhash64("date", "home_team", "away_team"))
     sinks.write_seasons(summaries.season_xg_totals(keyed), os.path.join(out, "season_xg"))
     absences = current_absences(landed, season)
     sinks.write_snapshot(squad.availability_summary(absences), os.path.join(out, "availability"))
