@@ -92,11 +92,9 @@ def train_logistic(spark: SparkSession, root: str) -> DataFrame:
 def _backtest(spark: SparkSession, root: str, out: str) -> DataFrame:
     df, features = _training_input(spark, root)
     plan = validation.FoldPlan(n=df.count())
-    preds = training.walk_forward(df, features, plan, settings=MULTI_FIT,
-                                  parallelism=FIT_PARALLELISM)
-    path = os.path.join(out, "backtest_predictions")
-    preds.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    return training.walk_forward(df, features, plan, settings=MULTI_FIT,
+                                 parallelism=FIT_PARALLELISM,
+                                 out=os.path.join(out, "backtest_predictions"))
 
 
 def walk_forward_backtest(spark: SparkSession, root: str) -> DataFrame:

@@ -92,10 +92,12 @@ def _fit_and_score(name, train, score, features, settings) -> DataFrame:
 def walk_forward(data: DataFrame, features: Sequence[str], plan: validation.FoldPlan,
                  model_names: Sequence[str] = models.MODEL_NAMES,
                  settings: models.ModelSettings | None = None,
-                 parallelism: int = 4) -> DataFrame:
+                 parallelism: int = 4, out: str | None = None) -> DataFrame:
     """Predictions ``(model, fold, match_id, y_true, y_pred, p0, p1, p2)``.
 
-    ``data`` holds match_id, date, target and the feature columns.
+    ``data`` holds match_id, date, target and the feature columns.  With
+    ``out`` the predictions are written there, the cached positions are
+    released and the written table is returned.
     """
     settings = settings or models.ModelSettings()
     from pyspark import StorageLevel
@@ -122,10 +124,14 @@ def walk_forward(data: DataFrame, features: Sequence[str], plan: validation.Fold
     jobs = [(name, fold) for name in model_names for fold in range(plan.folds)]
     with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
         parts = list(pool.map(lambda j: task(*j), jobs))
-    out = parts[0]
+    preds = parts[0]
     for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+        preds = preds.unionByName(p)
+    if out is None:
+        return preds
+    preds.write.mode("overwrite").parquet(out)
+    indexed.unpersist()
+    return data.sparkSession.read.parquet(out)
 
 
 def single_split(data: DataFrame, features: Sequence[str], name: str, train_filter,
