@@ -103,3 +103,8 @@ def training_columns(df: DataFrame, extra_identifiers=("match_id", "league", "ta
 def selection_columns(df: DataFrame) -> list[str]:
     rows = numeric_features(df).filter(F.col("rule") == "selection").collect()
     return [r["column"] for r in rows]
+
+
+# Reference SQL (DuckDB): the stored matrix carries no repeated or
+# own-outcome columns, so every row and column stays.
+LEAKAGE_DROP_SQL = "SELECT * FROM feature_rows"

@@ -128,3 +128,43 @@ WHERE m.home_goals IS NOT NULL AND m.away_goals IS NOT NULL
 
 
 FEATURE_MATRIX_SQL = _feature_matrix_sql()
+
+XG_DIFFERENTIALS_SQL = f"""
+SELECT match_id, xg_diff_advantage, defensive_vulnerability_diff, overperformance_diff
+FROM ({FORM_DIFFERENTIALS_SQL}) d
+"""
+
+CONGESTION_DIFFERENTIALS_SQL = f"""
+SELECT match_id, congestion_disadvantage_diff, heavy_congestion_diff
+FROM ({FORM_DIFFERENTIALS_SQL}) d
+"""
+
+SQUAD_DIFFERENTIALS_SQL = f"""
+SELECT match_id, missing_xg_impact_diff, missing_defense_impact_diff, squad_strength_ratio
+FROM ({squad.SQUAD_SIDES_SQL}) s
+"""
+
+
+def _side_feature_join_sql() -> str:
+    all_features = [f for _, fs in _TEAM_SOURCES.values() for f in fs]
+    ctes, names = _team_features(all_features)
+    sides = [f"{p[0]}.{c} AS {p}_{c}" for c in names for p in ("home", "away")]
+    return f"""
+WITH m AS ({CURRENT_MATCHES_SQL}),
+{ctes}
+SELECT m.match_id, {', '.join(sides)}
+FROM m JOIN tf h ON h.match_id = m.match_id AND h.team = m.home_team
+       JOIN tf a ON a.match_id = m.match_id AND a.team = m.away_team
+"""
+
+
+SIDE_FEATURE_JOIN_SQL = _side_feature_join_sql()
+
+# Unplayed fixtures: the matrix's columns without the target.
+FIXTURE_FEATURES_SQL = (
+    FEATURE_MATRIX_SQL
+    .replace("""       CAST(CASE WHEN m.home_goals > m.away_goals THEN 0 WHEN m.home_goals = m.away_goals THEN 1
+                 ELSE 2 END AS INTEGER) AS target,
+""", "")
+    .replace("WHERE m.home_goals IS NOT NULL AND m.away_goals IS NOT NULL",
+             "WHERE m.home_goals IS NULL OR m.away_goals IS NULL"))
