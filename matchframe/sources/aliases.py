@@ -65,3 +65,12 @@ def name_report(raw_names: DataFrame, aliases: DataFrame, source: str) -> DataFr
             .join(table, "key", "left")
             .select("raw_name", F.coalesce(F.col("team"), F.col("key")).alias("team"),
                     F.col("team").isNotNull().alias("mapped")))
+
+
+# Reference SQL (DuckDB) over ``team_aliases`` for the pages' spelling.
+TEAM_ALIAS_DIM_SQL = """
+SELECT alias, arg_max(team, entry_no) AS team
+FROM (SELECT entry_no, team, aliases['site'] AS alias FROM team_aliases) a
+WHERE alias IS NOT NULL AND alias <> ''
+GROUP BY alias
+"""

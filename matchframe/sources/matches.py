@@ -60,3 +60,10 @@ def scan_optional_table(spark: SparkSession, path: str, schema: StructType) -> D
             return spark.createDataFrame([], schema)
         raise
     return df.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
+
+
+# Reference SQL (DuckDB): the side table as declared, every row kept.
+SCAN_OPTIONAL_TABLE_SQL = """
+SELECT team, player_name, player_id, injury_type, reason, position, league, season, fetch_timestamp
+FROM player_absences
+"""

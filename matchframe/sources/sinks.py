@@ -73,3 +73,15 @@ def season_refresh(spark: SparkSession, fresh: DataFrame, path: str) -> DataFram
     """
     write_seasons(fresh, path)
     return read_seasons(spark, path)
+
+
+def _season_refresh_sql() -> str:
+    from matchframe.operators.reshape import CURRENT_MATCHES_SQL
+
+    cols = ", ".join(REFRESH_COLUMNS)
+    return f"SELECT {cols} FROM ({CURRENT_MATCHES_SQL}) m"
+
+
+# Reference SQL (DuckDB): refreshing the latest season from the current
+# deliveries leaves the stored table equal to the current deliveries.
+SEASON_REFRESH_SQL = _season_refresh_sql()
