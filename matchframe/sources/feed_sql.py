@@ -136,3 +136,63 @@ SELECT league, season, group_no,
        json_extract_string(r, '$.form') AS form
 FROM row_ LEFT JOIN feed_alias t ON t.k = {_strip("json_extract_string(r, '$.team.name')")}
 """
+
+
+def _xg_sql(fixtures: str) -> str:
+    """Per latest fixture row of ``fixtures``: the last expected-goals entry
+    of each side in the fixture's latest good statistics payload."""
+    return f""",
+fxl AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY fixture_id
+                                                ORDER BY fetched_at DESC, payload_id DESC) AS rn
+                 FROM {fixtures}) WHERE rn = 1),
+sp AS (
+  SELECT payload_id, fixture_id FROM (
+    SELECT payload_id, fixture_id, row_number() OVER (PARTITION BY fixture_id
+                                                       ORDER BY fetched_at DESC, payload_id DESC) AS rn
+    FROM good WHERE endpoint = 'fixtures/statistics' AND fixture_id IS NOT NULL) WHERE rn = 1),
+ent AS (
+  SELECT sp.fixture_id, el.position, k, TRY_CAST(json_extract(el.e, '$.team.id') AS BIGINT) AS team_id,
+         json_extract_string(el.e, '$.statistics[' || k || '].type') AS type,
+         json_extract_string(el.e, '$.statistics[' || k || '].value') AS value
+  FROM sp JOIN el ON el.payload_id = sp.payload_id,
+       range(CAST(coalesce(json_array_length(el.e, '$.statistics'), 0) AS BIGINT)) r(k)),
+pick AS (
+  SELECT fxl.fixture_id, ent.team_id = fxl.hid AS is_home, ent.team_id = fxl.aid AS is_away,
+         ent.value, ent.position, ent.k
+  FROM fxl JOIN ent ON ent.fixture_id = fxl.fixture_id
+  WHERE lower(ent.type) = 'expected_goals'),
+hx AS (SELECT fixture_id, value FROM (
+         SELECT *, row_number() OVER (PARTITION BY fixture_id ORDER BY position DESC, k DESC) AS rn
+         FROM pick WHERE is_home) WHERE rn = 1),
+ax AS (SELECT fixture_id, value FROM (
+         SELECT *, row_number() OVER (PARTITION BY fixture_id ORDER BY position DESC, k DESC) AS rn
+         FROM pick WHERE is_away) WHERE rn = 1),
+xg AS (
+  SELECT fxl.*, TRY_CAST(hx.value AS DOUBLE) AS home_xg, TRY_CAST(ax.value AS DOUBLE) AS away_xg
+  FROM fxl LEFT JOIN hx ON hx.fixture_id = fxl.fixture_id LEFT JOIN ax ON ax.fixture_id = fxl.fixture_id)
+"""
+
+
+_FIXTURE_IDS = """,
+ids AS (
+  SELECT payload_id, fetched_at, CAST(json_extract(e, '$.fixture.id') AS BIGINT) AS fixture_id,
+         TRY_CAST(json_extract(e, '$.teams.home.id') AS BIGINT) AS hid,
+         TRY_CAST(json_extract(e, '$.teams.away.id') AS BIGINT) AS aid
+  FROM el WHERE endpoint = 'fixtures')"""
+
+XG_STAT_EXTRACT_SQL = _ELEMENTS + _FIXTURE_IDS + _xg_sql("ids") + """
+SELECT fixture_id, home_xg, away_xg FROM xg
+"""
+
+_FINISHED_WITH_IDS = """,
+fin AS (
+  SELECT flat.*, ids.hid, ids.aid FROM flat
+  JOIN ids ON ids.payload_id = flat.payload_id AND ids.fixture_id = flat.fixture_id
+  WHERE flat.status = 'FT')"""
+
+XG_FIXTURES_FLATTEN_SQL = _FIXTURES + _FIXTURE_IDS + _FINISHED_WITH_IDS + _xg_sql("fin") + """
+SELECT date, home_team, away_team, home_goals, away_goals, home_xg, away_xg, TRUE AS is_result,
+       fixture_id AS understat_match_id, season
+FROM xg
+"""
