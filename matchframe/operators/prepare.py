@@ -124,3 +124,46 @@ def align(df: DataFrame, features: Sequence[str], stats: Mapping[str, tuple[floa
         mean, dev = stats.get(c, (0.0, 1.0))
         values.append((x - F.lit(mean)) / F.lit(dev))
     return df.withColumn(out, F.array(*values))
+
+
+def _impute_sql(columns) -> str:
+    def x(c):
+        return f"CAST(CAST({c} AS INTEGER) AS DOUBLE)" if c in _BOOLEAN_ROWS else f"CAST({c} AS DOUBLE)"
+    meds = ", ".join(f"median({x(c)}) AS m_{c}" for c in columns)
+    fills = ",\n       ".join(
+        f"coalesce(CASE WHEN isinf(coalesce({x(c)}, md.m_{c})) THEN 0.0 "
+        f"ELSE coalesce({x(c)}, md.m_{c}) END, 0.0) AS {c}" for c in columns)
+    return f"""
+WITH md AS (SELECT {meds} FROM feature_rows)
+SELECT match_id,
+       {fills}
+FROM feature_rows JOIN md ON TRUE
+"""
+
+
+_BOOLEAN_ROWS = ("home_extreme_congestion", "is_festive_period")
+
+
+def _standardize_sql(columns) -> str:
+    stats = ", ".join(f"avg({c}) AS a_{c}, stddev_pop({c}) AS s_{c}" for c in columns)
+    z = ",\n       ".join(
+        f"({c} - st.a_{c}) / CASE WHEN coalesce(st.s_{c}, 0) = 0 THEN 1.0 ELSE st.s_{c} END AS {c}"
+        for c in columns)
+    return f"""
+WITH imp AS ({_impute_sql(columns)}),
+st AS (SELECT {stats} FROM imp)
+SELECT match_id,
+       {z}
+FROM imp JOIN st ON TRUE
+"""
+
+
+def _reference_sql():
+    from matchframe.schemas import FEATURE_ROWS_TRAINING
+
+    return _impute_sql(FEATURE_ROWS_TRAINING), _standardize_sql(FEATURE_ROWS_TRAINING)
+
+
+# Reference SQL (DuckDB) over ``feature_rows``: exact medians of all rows,
+# then population scaling of the imputed values.
+MEDIAN_IMPUTE_SQL, STANDARDIZE_SQL = _reference_sql()

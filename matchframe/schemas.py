@@ -59,3 +59,17 @@ IDENTIFIERS = (
     "understat_match_id", "is_result", "fixture_id", "round", "status",
     "fetch_timestamp", "match_id", "league", "target",
 )
+
+# Model inputs of the stored ``feature_rows`` matrix (numeric and boolean
+# columns that are not identifiers), in table order.
+FEATURE_ROWS_TRAINING = (
+    "home_ema_points_short", "away_ema_points_short", "diff_ema_points_short",
+    "home_ema_points_long", "away_ema_points_long", "diff_ema_points_long",
+    "home_ema_goals_scored", "away_ema_goals_scored", "home_ema_goals_conceded",
+    "away_ema_goals_conceded", "home_ema_xg", "away_ema_xg", "xg_diff_advantage",
+    "h2h_home_team_win_pct", "h2h_away_team_win_pct", "h2h_draw_pct", "h2h_avg_total_goals",
+    "h2h_days_since_last", "home_days_rest", "away_days_rest", "squad_strength_ratio",
+    "missing_xg_impact_diff", "overperformance_diff", "home_current_streak_length",
+    "away_unbeaten_run", "h2h_matches_played", "home_extreme_congestion",
+    "heavy_congestion_diff", "is_festive_period",
+)
