@@ -167,3 +167,28 @@ def _reference_sql():
 # Reference SQL (DuckDB) over ``feature_rows``: exact medians of all rows,
 # then population scaling of the imputed values.
 MEDIAN_IMPUTE_SQL, STANDARDIZE_SQL = _reference_sql()
+
+
+def _scoring_alignment_sql(columns) -> str:
+    def x(c):
+        return f"CAST(CAST({c} AS INTEGER) AS DOUBLE)" if c in _BOOLEAN_ROWS else f"CAST({c} AS DOUBLE)"
+    stats = ", ".join(f"avg({c}) AS a_{c}, stddev_pop({c}) AS s_{c}" for c in columns)
+    z = ", ".join(
+        f"(coalesce(CASE WHEN isinf({x(c)}) THEN 0.0 ELSE {x(c)} END, 0.0) - st.a_{c}) / "
+        f"CASE WHEN coalesce(st.s_{c}, 0) = 0 THEN 1.0 ELSE st.s_{c} END" for c in columns)
+    return f"""
+WITH imp AS ({_impute_sql(columns)}),
+st AS (SELECT {stats} FROM imp)
+SELECT f.match_id, [{z}] AS features
+FROM feature_rows f JOIN st ON TRUE
+"""
+
+
+def _alignment_reference():
+    from matchframe.schemas import FEATURE_ROWS_TRAINING
+
+    return _scoring_alignment_sql(FEATURE_ROWS_TRAINING)
+
+
+# Reference SQL (DuckDB): zero fill, then the scaling of the median-imputed rows.
+SCORING_ALIGNMENT_SQL = _alignment_reference()
