@@ -108,3 +108,21 @@ def selection_columns(df: DataFrame) -> list[str]:
 # Reference SQL (DuckDB): the stored matrix carries no repeated or
 # own-outcome columns, so every row and column stays.
 LEAKAGE_DROP_SQL = "SELECT * FROM feature_rows"
+
+
+def _dead_columns_sql() -> str:
+    from matchframe.schemas import FEATURE_ROWS_TRAINING
+
+    columns = list(MATRIX_IDENTIFIERS) + ["target"] + list(FEATURE_ROWS_TRAINING) + ["season_phase"]
+    parts = []
+    for c in columns:
+        if c in MATRIX_IDENTIFIERS or c == "target":
+            rule = f"count({c}) = 0"
+        else:
+            rule = f"count({c}) = 0 OR coalesce(min({c}) = max({c}), TRUE)"
+        parts.append(f"SELECT '{c}' AS \"column\", {rule} AS dropped FROM feature_rows")
+    return "\nUNION ALL\n".join(parts)
+
+
+# Reference SQL (DuckDB) over the declared columns of ``feature_rows``.
+DEAD_COLUMN_PRUNE_SQL = _dead_columns_sql()
