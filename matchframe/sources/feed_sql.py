@@ -196,3 +196,31 @@ SELECT date, home_team, away_team, home_goals, away_goals, home_xg, away_xg, TRU
        fixture_id AS understat_match_id, season
 FROM xg
 """
+
+API_ENVELOPE_ROWS_SQL = _ELEMENTS + """
+SELECT payload_id, endpoint, league, season, fixture_id, fetched_at, position,
+       CAST(e AS VARCHAR) AS element
+FROM el
+"""
+
+# The streamed fixture-state table equals the latest element per fixture id
+# over all good fixtures payloads (feed spellings, outer white space removed).
+FEED_STREAM_INGEST_SQL = _ELEMENTS + f""",
+fx AS (
+  SELECT payload_id, position, fetched_at,
+         CAST(json_extract(e, '$.fixture.id') AS BIGINT) AS fixture_id,
+         {_KICKOFF} AS date,
+         {_strip("json_extract_string(e, '$.teams.home.name')")} AS home_team,
+         {_strip("json_extract_string(e, '$.teams.away.name')")} AS away_team,
+         TRY_CAST(json_extract(e, '$.goals.home') AS INTEGER) AS home_goals,
+         TRY_CAST(json_extract(e, '$.goals.away') AS INTEGER) AS away_goals,
+         coalesce(json_extract_string(e, '$.fixture.status.short'), '') AS status,
+         coalesce(json_extract_string(e, '$.fixture.venue.name'), '') AS venue,
+         coalesce(json_extract_string(e, '$.league.round'), '') AS round
+  FROM el WHERE endpoint = 'fixtures')
+SELECT fixture_id, date, home_team, away_team, home_goals, away_goals, status, venue, round,
+       fetched_at
+FROM (SELECT *, row_number() OVER (PARTITION BY fixture_id
+                                   ORDER BY fetched_at DESC, payload_id DESC, position DESC) AS rn
+      FROM fx WHERE fixture_id IS NOT NULL) WHERE rn = 1
+"""
