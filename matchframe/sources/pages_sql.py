@@ -132,14 +132,14 @@ site_alias AS (
   GROUP BY {_strip("aliases['site']")})
 """
 
-HTML_RESULTS_SQL = _FIELDS + "," + _SITE_ALIASES + f""",
+_RESULTS = _FIELDS + "," + _SITE_ALIASES + f""",
 typed AS (
   SELECT page_id, row_no, league, fetched_at,
          CAST(TRY_STRPTIME(date, '%Y-%m-%d') AS TIMESTAMP) AS date,
          home, away, {_goals(1)} AS home_goals, {_goals(2)} AS away_goals, venue,
          {_attendance('attendance')} AS attendance, wk AS matchweek, referee, season
   FROM fields)
-SELECT page_id, row_no, date, coalesce(h.team, {_strip('home')}) AS home_team,
+SELECT page_id, row_no, league, fetched_at, date, coalesce(h.team, {_strip('home')}) AS home_team,
        coalesce(a.team, {_strip('away')}) AS away_team, home_goals, away_goals, venue, attendance,
        matchweek, referee, season
 FROM typed LEFT JOIN site_alias h ON h.k = {_strip('home')}
@@ -147,6 +147,15 @@ FROM typed LEFT JOIN site_alias h ON h.k = {_strip('home')}
 WHERE date IS NOT NULL
 """
 
+# Typed results with the page's league and fetch time, for merging.
+RESULTS_WITH_PAGE_SQL = _RESULTS
+
+HTML_RESULTS_SQL = f"""
+SELECT page_id, row_no, date, home_team, away_team, home_goals, away_goals, venue, attendance,
+       matchweek, referee, season
+FROM ({_RESULTS}) r
+"""
+
 TEAM_NORMALIZE_SQL = _FIELDS + "," + _SITE_ALIASES + f""",
 names AS (SELECT home AS raw_name FROM fields UNION SELECT away FROM fields)
 SELECT raw_name, coalesce(s.team, {_strip('raw_name')}) AS team, s.team IS NOT NULL AS mapped
