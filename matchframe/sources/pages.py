@@ -10,10 +10,12 @@ dates, team names) is built-in column expressions.
 from __future__ import annotations
 
 import re
+import sys
 from collections.abc import Iterator
 from html.parser import HTMLParser
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -184,6 +186,9 @@ def html_fixture_rows(pages: DataFrame) -> DataFrame:
     spread round-robin, so the Python parsing uses every core.
     """
     _bound_batches(pages.sparkSession)
+    # The parser travels with the task, so executors need no copy of this
+    # package to run it.
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
     return spread(pages).select("page_id", "season", "league", "fetched_at", "html") \
         .mapInPandas(_extract, RECORD_SCHEMA)
 
