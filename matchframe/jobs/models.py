@@ -144,3 +144,17 @@ def model_store(spark: SparkSession, root: str) -> DataFrame:
 def model_catalog(spark: SparkSession, root: str) -> DataFrame:
     store_root, _ = _stored(spark, root)
     return training.model_catalog(spark, store_root)
+
+
+def fixture_predictions(spark: SparkSession, root: str) -> DataFrame:
+    """Home, draw and away probabilities for every unplayed fixture.
+
+    The three models are fitted on the stored matrix and stored; the
+    fixtures' pre-match features come from the match table (each side's
+    state after its latest played match) and are scored with the soft vote.
+    """
+    from matchframe.jobs.features import fixture_features
+
+    store_root, _ = _stored(spark, root)
+    fixtures = fixture_features(spark, root)
+    return training.batch_predict(training.ModelStore(spark, store_root), fixtures)
