@@ -7,7 +7,6 @@ They read ``backtest_predictions``, ``feature_rows`` and
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from matchframe.operators import evaluate, matrix, prepare, selection, summaries, validation, vote
 from matchframe.session import load_table

@@ -1,9 +1,7 @@
 """The whole feature matrix: no leakage, fixed core columns, hygiene."""
 
-import datetime as dt
 import random
 
-import pytest
 from pyspark.sql import functions as F
 
 from conftest import day
