@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from matchframe import schemas
 from matchframe.functions import parsing
-from matchframe.session import as_instants
+from matchframe.session import as_instants, use_utc
 from matchframe.sources import aliases as alias_ops
 from matchframe.sources import feed
 
@@ -88,6 +88,7 @@ class FeedStream:
         """
         if not spark.conf.get(_STATE_PROVIDER, None):
             spark.conf.set(_STATE_PROVIDER, _ROCKSDB)
+        use_utc(spark)
         payloads = as_instants(self.source(spark, files_per_trigger))
         state = latest_state(fixture_elements(payloads))
         updates_path = self.updates
