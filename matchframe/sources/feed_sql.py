@@ -224,3 +224,25 @@ FROM (SELECT *, row_number() OVER (PARTITION BY fixture_id
                                    ORDER BY fetched_at DESC, payload_id DESC, position DESC) AS rn
       FROM fx WHERE fixture_id IS NOT NULL) WHERE rn = 1
 """
+
+FIXTURE_STATS_JOIN_SQL = _ELEMENTS + _FIXTURE_IDS + """,
+fl AS (
+  SELECT fixture_id, hid, aid FROM (
+    SELECT *, row_number() OVER (PARTITION BY fixture_id ORDER BY fetched_at DESC, payload_id DESC) AS rn
+    FROM ids) WHERE rn = 1),
+sp AS (
+  SELECT payload_id, fixture_id FROM (
+    SELECT payload_id, fixture_id, row_number() OVER (PARTITION BY fixture_id
+                                                       ORDER BY fetched_at DESC, payload_id DESC) AS rn
+    FROM good WHERE endpoint = 'fixtures/statistics' AND fixture_id IS NOT NULL) WHERE rn = 1),
+st AS (
+  SELECT sp.fixture_id,
+         list(struct_pack(team_id := TRY_CAST(json_extract(el.e, '$.team.id') AS BIGINT),
+                          statistics := json_transform(json_extract(el.e, '$.statistics'),
+                                                       '[{"type":"VARCHAR","value":"VARCHAR"}]'))
+              ORDER BY el.position) AS stats
+  FROM sp JOIN el ON el.payload_id = sp.payload_id
+  GROUP BY sp.fixture_id)
+SELECT fl.fixture_id, fl.hid AS home_team_id, fl.aid AS away_team_id, st.stats
+FROM fl LEFT JOIN st ON st.fixture_id = fl.fixture_id
+"""
