@@ -66,3 +66,21 @@ def test_dead_columns_and_leakage_drop(spark):
                       "constant": True, "live": False, "home_points": False}
     assert matrix.leakage_drop(df).columns == ["match_id", "league", "target", "empty",
                                                "constant", "live"]
+
+
+def test_unplayed_fixture_carries_latest_state(make_matches):
+    import pandas as pd
+
+    rows = league() + [(100, day(40), "T0", "T1", None, None)]
+    fm = plan.feature_matrix(make_matches(rows), None, played_only=False)
+    fixture = fm.filter(F.col("match_id") == 100).collect()
+    assert len(fixture) == 1 and fixture[0]["target"] is None
+    points = []
+    for mid, date, home, away, hg, ag, *_ in sorted(rows, key=lambda r: (r[1], r[0])):
+        if "T0" in (home, away) and hg is not None:
+            mine, theirs = (hg, ag) if home == "T0" else (ag, hg)
+            points.append(3 if mine > theirs else 1 if mine == theirs else 0)
+    # The state through T0's last played match, not the one that match saw.
+    expected = pd.Series(points, dtype="float64").ewm(span=5, adjust=True).mean().iloc[-1]
+    assert abs(fixture[0]["home_ema_points_short"] - expected) < 1e-9
+    assert fixture[0]["home_days_rest"] > 0
