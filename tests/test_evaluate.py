@@ -100,3 +100,17 @@ def test_survivors_fall_back_to_top_features(spark):
     assert by_run[1] == [(f"f{j:02d}", "intersection") for j in range(6)]
     assert len(by_run[2]) == 10 and {s for _, s in by_run[2]} == {"top"}
     assert by_run[3] == [(f"f{j:02d}", "intersection") for j in range(8)]
+
+
+def test_approximate_median_rank_tolerance(spark):
+    rng = random.Random(9)
+    values = [rng.lognormvariate(0, 1) for _ in range(20000)]
+    rows = [(i, None if i % 10 == 0 else v) for i, v in enumerate(values)]
+    df = spark.createDataFrame(rows, "match_id int, x double")
+    filled = {r["match_id"]: r["x"] for r in prepare.median_impute(df, ["x"], approx=True).collect()}
+    fill = filled[0]
+    present = sorted(v for i, v in rows if v is not None)
+    n = len(present)
+    rank = sum(1 for v in present if v < fill)
+    assert abs(rank - (n - 1) / 2) <= 0.001 * n
+    assert all(filled[i] == v for i, v in rows if v is not None)
