@@ -84,3 +84,14 @@ def test_unplayed_fixture_carries_latest_state(make_matches):
     expected = pd.Series(points, dtype="float64").ewm(span=5, adjust=True).mean().iloc[-1]
     assert abs(fixture[0]["home_ema_points_short"] - expected) < 1e-9
     assert fixture[0]["home_days_rest"] > 0
+
+
+def test_numeric_feature_rules(spark):
+    df = spark.createDataFrame(
+        [(1, "L", 0, 1.5, "3", "late", True, 4, "W"), (2, "L", 1, None, None, "mid", False, 5, "L")],
+        "match_id bigint, league string, target int, form double, matchweek_text string, "
+        "season_phase string, flag boolean, match_idx int, result string")
+    got = {(r["rule"], r["column"]) for r in matrix.numeric_features(df).collect()}
+    assert got == {("training", "form"), ("training", "flag"), ("training", "match_idx"),
+                   ("selection", "form"), ("selection", "flag"),
+                   ("selection", "matchweek_text")}
