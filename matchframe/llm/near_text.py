@@ -33,8 +33,9 @@ from matchframe.llm.tasks import powers, ship, slices, stored, text_bytes
 SHINGLE = 5
 SIMILAR = (75, 100)  # common shingles to all shingles, at least
 CHUNKS, LANES, ERRORS, LANE_BITS = 12, 4, 1, 16
-MOST_APART = 27      # lanes; a just similar pair has more once in a million times
-STAR_ROUNDS = 3
+MOST_APART = 26      # lanes; one just similar pair in 100,000 has more
+STAR_ROUNDS = 2
+BLOCK = 200          # queries that are compared at once
 PIECE = 1 << 20
 
 SKETCH = "doc_id long, n_shingles long, set_a long, set_b long, chunks array<long>"
@@ -148,29 +149,113 @@ def lanes_apart(a: Column, b: Column) -> Column:
     return total
 
 
+def _common(queries: list[np.ndarray]):
+    """A function that counts each query's common shingles with a set."""
+    values = np.concatenate([*queries, np.zeros(0, np.uint64)])
+    owner = np.repeat(np.arange(len(queries)), [len(q) for q in queries])
+    order = np.argsort(values, kind="stable")
+    values, owner = values[order], owner[order]
+
+    def count(shingles: np.ndarray) -> np.ndarray:
+        first, stop = (np.searchsorted(values, shingles, side=side) for side in ("left", "right"))
+        sizes = stop - first
+        at = np.repeat(first - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
+        return np.bincount(owner[at], minlength=len(queries))
+    return count
+
+
 def _confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Similar pairs; rows (root, doc_id, text) arrive with each root's own row first."""
-    root, held = None, np.zeros(0, np.uint64)
+    """Similar pairs; rows (block, query, doc_id, text) arrive with each block's queries first."""
+    block, ids, sets, count = None, [], [], None
     for batch in batches:
         out = []
-        for a, b, shingles in zip(batch.column("root").to_pylist(), batch.column("doc_id").to_pylist(), _sets(batch)):
-            if a == b:
-                root, held = a, shingles
-            elif a == root:
-                common = len(np.intersect1d(held, shingles, assume_unique=True))
-                if SIMILAR[1] * common >= SIMILAR[0] * (len(held) + len(shingles) - common):
-                    out.append((a, b))
+        for b, query, doc, shingles in zip(*(batch.column(c).to_pylist() for c in ("block", "query", "doc_id")),
+                                           _sets(batch)):
+            if b != block:
+                block, ids, sets, count = b, [], [], None
+            if query:
+                ids.append(doc)
+                sets.append(shingles)
+                continue
+            if count is None:
+                count, sizes = _common(sets), np.array([len(x) for x in sets])
+            if not ids:
+                continue
+            common = count(shingles)
+            similar = SIMILAR[1] * common >= SIMILAR[0] * (sizes + len(shingles) - common)
+            out.extend((ids[i], doc) for i in np.flatnonzero(similar) if ids[i] != doc)
         yield pa.RecordBatch.from_arrays([pa.array([x[i] for x in out], pa.int64()) for i in (0, 1)], ["a", "b"])
 
 
-def _confirmed(pairs: DataFrame, texts: DataFrame) -> DataFrame:
-    """The pairs (root, doc_id) whose sets are similar enough."""
-    groups = pairs.select("doc_id", "root").unionAll(pairs.select(F.col("root").alias("doc_id"), "root").distinct())
-    rows = groups.join(texts, "doc_id").select("root", "doc_id", "text")
-    return (rows.repartition("root").sortWithinPartitions("root", F.col("root") != F.col("doc_id"))
+def _within_reach(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The rows (block, query, doc_id, chunks) whose signature is near one of the block's queries."""
+    block, ids, lanes, held = None, [], [], None
+    for batch in batches:
+        keep = []
+        for b, query, doc, chunks in zip(*(batch.column(c).to_pylist() for c in ("block", "query", "doc_id", "chunks"))):
+            if b != block:
+                block, ids, lanes, held = b, [], [], None
+            own = np.array(chunks, np.int64).view(np.uint16)
+            keep.append(query)
+            if query:
+                ids.append(doc)
+                lanes.append(own)
+            elif ids:
+                if held is None:
+                    held, names = np.stack(lanes), np.array(ids)
+                keep[-1] = bool((((held != own).sum(axis=1) <= MOST_APART) & (names != doc)).any())
+        yield pa.RecordBatch.from_arrays([batch.column(c) for c in ("block", "query", "doc_id")],
+                                         ["block", "query", "doc_id"]).filter(pa.array(keep, pa.bool_()))
+
+
+def _by_block(rows: DataFrame) -> DataFrame:
+    return rows.repartition("block").sortWithinPartitions("block", F.col("query").cast("int").desc())
+
+
+def _confirmed(rows: DataFrame, texts: DataFrame) -> DataFrame:
+    """Links (a, b) between the queries of a block and its other documents (block, query, doc_id)."""
+    return (_by_block(rows.join(texts, "doc_id").select("block", "query", "doc_id", "text"))
             .mapInArrow(_confirm, "a long, b long"))
 
 
+def _star(members: DataFrame, step: int, chunks: DataFrame) -> DataFrame:
+    """Every document with the nearest of its buckets' centres that lie in other components."""
+    rank = F.xxhash64("doc_id", F.lit(step)) if step else F.col("doc_id")
+    centres = (members.groupBy("bucket").agg(
+        F.min("component").alias("low"), F.max("component").alias("high"),
+        F.min_by(F.struct("doc_id", "component"), rank).alias("centre")).where("low < high"))
+    apart = lanes_apart(F.col("chunks"), F.col("chunks_of_root"))
+    pairs = (members.join(centres.select("bucket", "centre"), "bucket").where("component != centre.component")
+             .select("doc_id", F.col("centre.doc_id").alias("root")).distinct()
+             .join(chunks, "doc_id")
+             .join(chunks.select(F.col("doc_id").alias("root"), F.col("chunks").alias("chunks_of_root")), "root")
+             .select("doc_id", "root", apart.alias("apart")).where(F.col("apart") <= MOST_APART)
+             .groupBy("doc_id").agg(F.min_by("root", F.struct("apart", "root")).alias("block")))
+    pairs = stored(pairs, "pairs")
+    return pairs.select("block", F.lit(False).alias("query"), "doc_id").unionAll(
+        pairs.select("block", F.lit(True), "block").distinct())
+
+
+def _rest(members: DataFrame, chunks: DataFrame) -> DataFrame:
+    """Blocks of queries with all documents that share a bucket with one of them."""
+    sizes = members.groupBy("bucket", "component").agg(F.count("*").alias("n"))
+    largest = (sizes.groupBy("bucket").agg(F.max(F.struct("n", "component")).alias("top"), F.count("*").alias("kinds"))
+               .where("kinds > 1").select("bucket", "top"))
+    mixed = stored(members.join(largest, "bucket"), "mixed")
+    outside = mixed.where("component != top.component")
+    # Queries near the same component share blocks.
+    near = outside.groupBy("doc_id").agg(F.max("top").alias("top")).select("doc_id", F.col("top.component").alias("near"))
+    parts = near.groupBy("near").agg(F.ceil(F.count("*") / BLOCK).alias("parts"))
+    queries = stored(near.join(parts, "near").select(
+        "doc_id", F.xxhash64("near", F.pmod(F.xxhash64("doc_id"), "parts")).alias("block")), "queries")
+    wanted = outside.join(queries, "doc_id").groupBy("bucket").agg(F.collect_set("block").alias("blocks"))
+    rows = (mixed.join(wanted, "bucket").select(F.explode("blocks").alias("block"), "doc_id").distinct()
+            .select("block", F.lit(False).alias("query"), "doc_id")
+            .unionAll(queries.select("block", F.lit(True), "doc_id")))
+    return stored(_by_block(rows.join(chunks, "doc_id").select("block", "query", "doc_id", "chunks"))
+                  .mapInArrow(_within_reach, "block long, query boolean, doc_id long"), "reach")
+
+
 def _merged(before: DataFrame | None, links: DataFrame) -> DataFrame:
     """(id, component) of all linked documents so far."""
     if before is not None:
@@ -209,25 +294,8 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         else:
             members = filed.join(grouped.withColumnRenamed("id", "doc_id"), "doc_id", "left") \
                 .withColumn("component", F.coalesce("component", "doc_id"))
-        rank = F.xxhash64("doc_id", F.lit(step)) if step else F.col("doc_id")
-        centres = (members.groupBy("bucket").agg(
-            F.min("component").alias("low"), F.max("component").alias("high"),
-            F.min_by(F.struct("doc_id", "component"), rank).alias("centre")).where("low < high"))
-        mixed = members.join(centres.select("bucket", "centre"), "bucket")
-        if step < STAR_ROUNDS:
-            pairs = mixed.where("component != centre.component").select("doc_id", F.col("centre.doc_id").alias("root"))
-        else:
-            left = mixed.select("bucket", F.col("doc_id").alias("root"), F.col("component").alias("other"))
-            pairs = (mixed.join(left, "bucket").where("root < doc_id and other != component")
-                     .select("doc_id", "root"))
-        apart = lanes_apart(F.col("chunks"), F.col("chunks_of_root"))
-        pairs = (pairs.distinct().join(chunks, "doc_id")
-                 .join(chunks.select(F.col("doc_id").alias("root"), F.col("chunks").alias("chunks_of_root")), "root")
-                 .select("doc_id", "root", apart.alias("apart")).where(F.col("apart") <= MOST_APART))
-        if step < STAR_ROUNDS:
-            pairs = pairs.groupBy("doc_id").agg(F.min_by("root", F.struct("apart", "root")).alias("root"))
-        pairs = stored(pairs, "pairs")
-        links = None if pairs.isEmpty() else stored(_confirmed(pairs, texts), "confirmed")
+        rows = _star(members, step, chunks) if step < STAR_ROUNDS else _rest(members, chunks)
+        links = None if rows.where("not query").isEmpty() else stored(_confirmed(rows, texts), "confirmed")
         if links is not None and not links.isEmpty():
             grouped = _merged(grouped, links)
 
