@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from matchframe.llm import (
-    decontamination, near_text, pieces, repeated_text, url_filter, vector_dedup,
+    decontamination, license_scan, near_text, pieces, repeated_text, toxicity, url_filter,
+    vector_dedup,
 )
 from matchframe.llm.tasks import read_table
 
@@ -27,6 +29,26 @@ def repeated_text_removal(spark: SparkSession, root: str) -> DataFrame:
     return repeated_text.remove_repeated_text(read_table(spark, root, "documents"))
 
 
+def held_out() -> Column:
+    """Whether a document's label is kept for testing: a quarter of them, by a checksum of the id."""
+    return F.coalesce(F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(4)) == 2, F.lit(False))
+
+
+def toxicity_model(spark: SparkSession, root: str) -> toxicity.ToxicityModel:
+    """A model fitted on the labelled documents that are not held out."""
+    labels = read_table(spark, root, "labels").where(~held_out())
+    return toxicity.fit(toxicity.labelled_sample(read_table(spark, root, "documents"), labels))
+
+
+def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
+    docs = read_table(spark, root, "documents").select("doc_id", "text", held_out().alias("held_out"))
+    return toxicity_model(spark, root).score(docs)
+
+
+def license_notices(spark: SparkSession, root: str) -> DataFrame:
+    return license_scan.license_scan(read_table(spark, root, "documents"))
+
+
 def benchmark_contamination(spark: SparkSession, root: str) -> DataFrame:
     return decontamination.contamination(read_table(spark, root, "documents"), read_table(spark, root, "benchmark"))
 
