@@ -8,11 +8,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchframe.llm import (
-    decontamination, license_scan, near_text, pieces, repeated_text, toxicity, url_filter,
-    vector_dedup,
+    decontamination, license_scan, main_text, near_text, pieces, repeated_text, surrogates,
+    toxicity, url_filter, vector_dedup,
 )
 from matchframe.llm.tasks import read_table
 
+SURROGATE_KEY = "corpus"  # deployments pass a secret of their own
+
 URL_RULES = (
     url_filter.Rule("allow", "org"), url_filter.Rule("block", "example.org", "/es/"),
     url_filter.Rule("block", "example.org", "/en/1"), url_filter.Rule("allow", "com", "/fr/"),
@@ -61,6 +63,15 @@ def piece_round_trip(spark: SparkSession, root: str) -> DataFrame:
     return pieces.round_trip_digests(read_table(spark, root, "documents"), piece_model())
 
 
+def personal_data_surrogates(spark: SparkSession, root: str) -> DataFrame:
+    docs = read_table(spark, root, "documents").select("doc_id", "text")
+    return surrogates.replace_personal_data(docs, SURROGATE_KEY)
+
+
+def page_texts(spark: SparkSession, root: str) -> DataFrame:
+    return main_text.main_text(read_table(spark, root, "pages"))
+
+
 def near_duplicate_vectors(spark: SparkSession, root: str) -> DataFrame:
     return vector_dedup.near_duplicates(read_table(spark, root, "embeddings"))
 

@@ -74,10 +74,8 @@ def features(text: bytes, stated: frozenset[bytes], learned: dict[bytes, float],
             (size - len(text.translate(None, _MARKS))) / size, len(_DISGUISED.findall(text)) / n, math.log1p(n)]
 
 
-def _featured(rows: DataFrame, learned: dict[str, float]) -> DataFrame:
-    """The rows with a column ``_values``; their text column goes."""
-    rows = rows.withColumn("text", F.col("text").cast("string"))
-    kept = [c for c in rows.columns if c != "text"]
+def _featured(rows: DataFrame, learned: dict[str, float], kept: list[str]) -> DataFrame:
+    """The columns ``kept`` of the rows, and the texts' features as ``_values``."""
     schema = rows.select(*kept).withColumn("_values", F.array(F.lit(0.0))).schema
     stated, person = (frozenset(w.encode() for w in s) for s in (INSULTS, SECOND_PERSON))
     weights = {w.encode(): v for w, v in learned.items()}
@@ -112,18 +110,28 @@ class ToxicityModel:
     trees: GBTClassificationModel | None
     curve: IsotonicRegressionModel | None
 
-    def score(self, docs: DataFrame) -> DataFrame:
-        """``docs`` without its text, with ``score`` (0 to 1) and ``predicted``."""
+    def _scored(self, docs: DataFrame, keep_text: bool) -> DataFrame:
+        """``docs`` with the score as ``_score``."""
         ship()
+        kept = [c for c in docs.columns if keep_text or c != "text"]
         if self.trees is None:
-            scored = docs.drop("text").withColumn("score", F.lit(0.0))
-        else:
-            kept = [c for c in docs.columns if c != "text"]
-            rows = _featured(docs, self.lexicon).withColumn("_features", array_to_vector("_values"))
-            raw = self.trees.transform(rows).withColumn("_raw", vector_to_array("_probability")[1])
-            scored = self.curve.transform(raw).select(*kept, F.least(F.greatest("_score", F.lit(0.0)), F.lit(1.0))
-                                                      .alias("score"))
-        return scored.withColumn("predicted", (F.col("score") >= THRESHOLD).cast("int"))
+            return docs.select(*kept, F.lit(0.0).alias("_score"))
+        rows = _featured(docs, self.lexicon, kept).withColumn("_features", array_to_vector("_values"))
+        raw = self.trees.transform(rows).withColumn("_raw", vector_to_array("_probability")[1])
+        return self.curve.transform(raw).select(*kept, F.least(F.greatest("_score", F.lit(0.0)), F.lit(1.0)).alias("_score"))
+
+    def score(self, docs: DataFrame) -> DataFrame:
+        """``docs`` without its text, with ``score`` (0 to 1) and ``predicted``.
+
+        Null and empty texts are scored like any text without words; repeated
+        rows are scored one by one.
+        """
+        scored = self._scored(docs.drop("score", "predicted"), False)
+        return scored.withColumnRenamed("_score", "score").withColumn("predicted", (F.col("score") >= THRESHOLD).cast("int"))
+
+    def drop_toxic(self, docs: DataFrame) -> DataFrame:
+        """The documents that score below ``THRESHOLD``, with all their columns."""
+        return self._scored(docs, True).where(F.col("_score") < THRESHOLD).drop("_score")
 
 
 def fit(labelled: DataFrame) -> ToxicityModel:
@@ -142,7 +150,7 @@ def fit(labelled: DataFrame) -> ToxicityModel:
     lexicon = _learn_lexicon(parts[0].drop("part"))
 
     def valued(part: DataFrame) -> DataFrame:
-        found = stored(_featured(part.drop("part"), lexicon), "features").coalesce(2)
+        found = stored(_featured(part, lexicon, ["label"]), "features").coalesce(2)
         return found.select(F.col("label").cast("double"), array_to_vector("_values").alias("_features")).cache()
     training = valued(parts[1])
     boosting = GBTClassifier(featuresCol="_features", labelCol="label", predictionCol="_predicted", maxIter=20,
