@@ -40,8 +40,8 @@ def attendance(text: Column) -> Column:
 
 def kickoff_utc(text: Column) -> Column:
     """ISO 8601 date-time with offset, or a bare date (midnight), as a UTC
-    instant; anything unparsable gives null."""
-    return F.try_to_timestamp(text)
+    instant; anything without a full date, or otherwise unparsable, gives null."""
+    return F.when(text.rlike(r"^\s*\d{4}-\d{2}-\d{2}"), F.try_to_timestamp(text))
 
 
 def page_date(text: Column) -> Column:

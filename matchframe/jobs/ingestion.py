@@ -21,7 +21,7 @@ from matchframe.jobs.features import absences as absence_table
 from matchframe.jobs.features import matches as match_table
 from matchframe.operators import squad
 from matchframe.plans import ingest as plan
-from matchframe.session import load_table, work_path
+from matchframe.session import load_table, utc_instant, work_path
 from matchframe.sources import aliases as alias_ops
 from matchframe.sources import feed, pages, sinks
 
@@ -45,7 +45,7 @@ def _run_folder(spark: SparkSession, name: str) -> str:
 
 
 def as_of_literal(as_of: dt.datetime = DEFAULT_AS_OF):
-    return F.lit(as_of).cast("timestamp")
+    return utc_instant(as_of)
 
 
 # -- results pages ---------------------------------------------------------
@@ -111,8 +111,9 @@ def api_envelope_rows(spark: SparkSession, root: str) -> DataFrame:
     return feed.envelope_rows(_payloads(spark, root))
 
 
-def feed_rejects(spark: SparkSession, root: str) -> DataFrame:
-    return feed.rejects(_payloads(spark, root))
+def ingest_rejects(spark: SparkSession, root: str) -> DataFrame:
+    """Every landed page and payload that ingestion cannot use, with the reason."""
+    return plan.all_rejects(landed(spark, root))
 
 
 def kickoff_utc(spark: SparkSession, root: str) -> DataFrame:
@@ -181,7 +182,7 @@ def source_merge(spark: SparkSession, root: str) -> DataFrame:
 
 
 def raw_season_sink(spark: SparkSession, root: str) -> DataFrame:
-    """Write the three parsed sources per season, then read them back."""
+    """Write the three parsed sources per season, then read their common columns back."""
     src = plan.parsed_sources(landed(spark, root))
     out = _run_folder(spark, "raw_sources")
     stored = {"html": src["html"], "xg": src["xg"], "fixtures": src["fixtures"]}

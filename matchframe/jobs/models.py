@@ -13,18 +13,13 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matchframe.operators import matrix, models, validation
+from matchframe.operators import matrix, validation
 from matchframe.plans import training
 from matchframe.session import load_table, work_path
 
 # Seasons before this one train the single-split models; this one is scored.
 HOLDOUT_SEASON = 2025
 
-# Jobs that fit a model per walk-forward fold, or refit all three, spend the
-# same boosting budget (rounds x rate) in fewer, larger steps: MLlib runs
-# every boosting round as its own set of Spark jobs, so eleven 300-round
-# three-class fits would be dominated by scheduling, not by the data.
-MULTI_FIT = models.ModelSettings(boosted=models.BoostedParams(rounds=40, rate=0.375))
 FIT_PARALLELISM = 10
 
 
@@ -92,8 +87,7 @@ def train_logistic(spark: SparkSession, root: str) -> DataFrame:
 def _backtest(spark: SparkSession, root: str, out: str) -> DataFrame:
     df, features = _training_input(spark, root)
     plan = validation.FoldPlan(n=df.count())
-    return training.walk_forward(df, features, plan, settings=MULTI_FIT,
-                                 parallelism=FIT_PARALLELISM,
+    return training.walk_forward(df, features, plan, parallelism=FIT_PARALLELISM,
                                  out=os.path.join(out, "backtest_predictions"))
 
 
@@ -112,19 +106,26 @@ def train_and_evaluate(spark: SparkSession, root: str) -> DataFrame:
     df, features = _training_input(spark, root)
     n_folds = preds.select("fold").distinct().count()
     training.refit_and_store(spark, df, features, os.path.join(out, "models"),
-                             settings=MULTI_FIT, metrics=metrics, n_folds=n_folds)
+                             metrics=metrics, n_folds=n_folds)
     return metrics
 
 
 def _stored(spark: SparkSession, root: str) -> tuple[str, DataFrame]:
     df, features = _training_input(spark, root)
     store = os.path.join(_folder(spark, "models"), "store")
-    training.refit_and_store(spark, df, features, store, settings=MULTI_FIT)
+    training.refit_and_store(spark, df, features, store)
     return store, df
 
 
-def batch_predict(spark: SparkSession, root: str) -> DataFrame:
-    store_root, df = _stored(spark, root)
+def batch_predict(spark: SparkSession, root: str, store_root: str | None = None) -> DataFrame:
+    """Score every row with the models that a training run stored in ``store_root``.
+
+    Without a store, the models are fitted on all rows and stored first.
+    """
+    if store_root is None:
+        store_root, df = _stored(spark, root)
+    else:
+        df = _rows(spark, root)
     return training.batch_predict(training.ModelStore(spark, store_root), df)
 
 

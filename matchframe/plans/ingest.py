@@ -27,14 +27,14 @@ def source_merge(results: DataFrame, xg: DataFrame) -> DataFrame:
 
     Date and goals come from the pages.  With no xG rows the pages are
     returned with null xG; with no page rows the xG table is returned
-    whole.
+    whole, with its own columns.
     """
     left = pages.latest_fetch(results)
     if xg.isEmpty():
         return left.select(*[c if c in left.columns else F.lit(None).alias(c) for c in MATCH_COLUMNS]) \
             .select(*[F.col(c).cast(t) for c, t in _MATCH_TYPES.items()])
     if left.isEmpty():
-        return xg.select(*[F.col(c).cast(t) for c, t in _MATCH_TYPES.items()])
+        return xg
     right = (xg.withColumn("__day", F.to_date("date"))
              .groupBy("__day", "home_team", "away_team")
              .agg(F.max_by(F.struct("home_xg", "away_xg", "understat_match_id"),
@@ -75,18 +75,12 @@ def parsed_sources(landed: Landed, records: DataFrame | None = None) -> dict[str
     return {"records": records, "html": results, "fixtures": fixtures, "xg": xg}
 
 
-def page_rejects(landed: Landed, records: DataFrame) -> DataFrame:
-    """Pages that gave no schedule rows."""
-    with_rows = records.select("page_id").distinct()
-    return (landed.pages.select("page_id").join(with_rows, "page_id", "left_anti")
-            .select(F.col("page_id").alias("id"), F.lit("page").alias("kind"),
-                    F.lit("no_schedule_rows").alias("reason")))
-
-
-def all_rejects(landed: Landed, records: DataFrame) -> DataFrame:
+def all_rejects(landed: Landed) -> DataFrame:
+    """(source, record_id, league, season, reason) of every page and payload that cannot be used."""
     bad = feed.rejects(landed.payloads).select(
-        F.col("payload_id").alias("id"), F.lit("payload").alias("kind"), "reason")
-    return bad.unionByName(page_rejects(landed, records))
+        F.lit("feed").alias("source"), F.col("payload_id").alias("record_id"), "league", "season", "reason")
+    return bad.unionAll(pages.pages_without_table(landed.pages).select(
+        F.lit("pages"), "page_id", "league", "season", F.lit("no_table")))
 
 
 def current_absences(landed: Landed, season: int | None = None) -> DataFrame:
@@ -140,9 +134,12 @@ def ingest(spark: SparkSession, landed: Landed, out: str, as_of: Column,
     pages.html_fixture_rows(landed.pages).write.mode("overwrite").parquet(records_path)
     records = sinks.read_snapshot(spark, records_path)
     src = parsed_sources(landed, records)
-    matches = source_merge(src["html"], src["xg"])
     matches_path = os.path.join(out, "matches")
-    sinks.write_seasons(matches, matches_path)
+    # A refresh without page results leaves the stored season as it is.
+    if season is None or not src["html"].isEmpty():
+        matches = source_merge(src["html"], src["xg"]).select(
+            *[F.col(c).cast(t) for c, t in _MATCH_TYPES.items()])
+        sinks.write_seasons(matches, matches_path, order=("date", "home_team"))
     # Season totals read the written seasons back instead of merging again.
     stored = sinks.read_seasons(spark, matches_path)
     if season is not None:
@@ -155,7 +152,7 @@ def ingest(spark: SparkSession, landed: Landed, out: str, as_of: Column,
                          os.path.join(out, "standings"))
     sinks.write_snapshot(feed.upcoming_fixtures(src["fixtures"], as_of, upcoming),
                          os.path.join(out, "upcoming"))
-    sinks.write_snapshot(all_rejects(landed, src["records"]), os.path.join(out, "rejects"))
+    sinks.write_snapshot(all_rejects(landed), os.path.join(out, "rejects"))
     sinks.write_snapshot(unmapped_names(landed, src["records"]),
                          os.path.join(out, "unmapped_names"))
     return sinks.read_seasons(spark, matches_path).select(*MATCH_COLUMNS)

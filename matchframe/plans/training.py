@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from matchframe.operators import evaluate, matrix, models, prepare, selection, validation, vote
 from matchframe.operators.reshape import OUTCOME_LABELS
-from matchframe.session import as_instants
+from matchframe.session import as_instants, utc_instant
 
 ID_COLUMNS = ("match_id", "date", "target")
 
@@ -82,6 +82,14 @@ def apply_statistics(df: DataFrame, features: Sequence[str], stats: dict) -> Dat
 
 # -- fitting ---------------------------------------------------------------
 
+ROWS_PER_PARTITION = 50_000
+
+
+def _sized(df: DataFrame, rows: int) -> DataFrame:
+    """Partitions by row count: every boosting round starts a task for each."""
+    return df.coalesce(max(1, -(-rows // ROWS_PER_PARTITION)))
+
+
 def _fit_and_score(name, train, score, features, settings) -> DataFrame:
     if name in ("forest", "logistic"):
         train = prepare.class_weights(train)
@@ -104,7 +112,7 @@ def walk_forward(data: DataFrame, features: Sequence[str], plan: validation.Fold
 
     # Positions are computed once; a fold's rows are then a range filter on
     # the position, with no join against the membership table.
-    indexed = validation.chronological_index(data.select(*ID_COLUMNS, *features)) \
+    indexed = _sized(validation.chronological_index(data.select(*ID_COLUMNS, *features)), plan.n) \
         .persist(StorageLevel.MEMORY_AND_DISK)
     assigned = validation.assign_folds(indexed.select("match_id", "idx"), plan)
     stats = fold_statistics(assigned, data, features)
@@ -141,6 +149,7 @@ def single_split(data: DataFrame, features: Sequence[str], name: str, train_filt
     base = data.select(*ID_COLUMNS, *features)
     train_rows = base.filter(train_filter)
     train, stats = prepared(train_rows, features, train_rows)
+    train = _sized(train, train_rows.count())
     score = apply_statistics(base.filter(score_filter), features, stats)
     return _fit_and_score(name, train, score, features, settings) \
         .select("match_id", "p0", "p1", "p2", "y_pred")
@@ -161,8 +170,8 @@ def refit_and_store(spark: SparkSession, data: DataFrame, features: Sequence[str
     settings = settings or models.ModelSettings()
     base = data.select(*ID_COLUMNS, *features)
     train, stats = prepared(base, features, base)
-    train = train.cache()
-    n_rows = train.count()
+    n_rows = base.count()
+    train = _sized(train, n_rows).cache()
 
     def one(name: str):
         t = prepare.class_weights(train) if name in ("forest", "logistic") else train
@@ -314,7 +323,7 @@ def select_features(df: DataFrame, cutoff: dt.datetime | None = None, use_l1: bo
     (all rows by default) fit the imputation, scaling and both selectors.
     """
     features = live_candidates(df)
-    rows = df if cutoff is None else df.filter(F.col("date") < F.lit(cutoff))
+    rows = df if cutoff is None else df.filter(F.col("date") < utc_instant(cutoff))
     rows = rows.select("match_id", "target", *features)
     data, _ = prepared(rows, features, rows)
     data = data.cache()

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampNTZType
 
@@ -15,6 +16,13 @@ def use_utc(spark: SparkSession) -> None:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
 
 
+def utc_instant(moment: dt.datetime) -> Column:
+    """A literal instant, whatever the machine's time zone; without a zone, ``moment`` is UTC."""
+    if moment.tzinfo is not None:
+        moment = moment.astimezone(dt.timezone.utc).replace(tzinfo=None)
+    return F.lit(moment.isoformat(sep=" ") + " UTC").cast("timestamp")
+
+
 def as_instants(df: DataFrame) -> DataFrame:
     """Cast zone-less timestamps to session-zone (UTC) instants.
 
@@ -40,15 +48,11 @@ def checkpoint_root(spark: SparkSession) -> str:
 
     Jobs that cut lineage or keep streaming state write below it.  The
     setting belongs to the cluster; this helper only reads it and registers
-    it with the SparkContext.  When it is unset, a folder below the
-    session's warehouse directory is used.
+    it with the SparkContext.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
-        # Without a checkpoint folder, use one below the session's warehouse,
-        # which the cluster also names and shares; never a local temp folder.
-        warehouse = spark.conf.get("spark.sql.warehouse.dir")
-        root = warehouse.rstrip("/") + "/_matchframe_work"
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     sc = spark.sparkContext
     if sc.getCheckpointDir() is None:
         sc.setCheckpointDir(root)

@@ -39,10 +39,14 @@ def parse_envelopes(payloads: DataFrame) -> DataFrame:
     """Payloads with ``good`` and ``reason`` flags and the raw response."""
     env = F.from_json(F.col("body"), ENVELOPE, {"columnNameOfCorruptRecord": "_corrupt_record"})
     df = payloads.withColumn("__env", env)
-    invalid = F.col("__env._corrupt_record").isNotNull() | F.col("__env").isNull()
+    # The parsers stop after the first JSON value, so a body with more text
+    # behind it only shows as invalid inside brackets.
+    alone = [F.try_parse_json(F.concat(F.lit(a), F.col("body"), F.lit(b))) for a, b in (("[", "]"), ('{"v":', "}"))]
+    invalid = (F.col("__env._corrupt_record").isNotNull() | F.col("__env").isNull()
+               | alone[0].isNull() | alone[1].isNull())
     errors = F.col("__env.errors")
     bad_errors = errors.isNotNull() & ~errors.isin(*EMPTY_ERRORS)
-    reason = F.when(invalid, F.lit("invalid_json")).when(bad_errors, F.lit("error_envelope"))
+    reason = F.when(invalid, F.lit("invalid_json")).when(bad_errors, F.lit("feed_error"))
     return df.select(*PAYLOAD_KEYS, F.col("__env.response").alias("response"),
                      reason.alias("reason"))
 
@@ -50,7 +54,7 @@ def parse_envelopes(payloads: DataFrame) -> DataFrame:
 def rejects(payloads: DataFrame) -> DataFrame:
     """payload_id and reason of every invalid or error payload."""
     return (parse_envelopes(payloads).filter(F.col("reason").isNotNull())
-            .select("payload_id", "endpoint", "reason"))
+            .select("payload_id", "endpoint", "league", "season", "reason"))
 
 
 def envelope_rows(payloads: DataFrame) -> DataFrame:

@@ -112,22 +112,32 @@ class _ScheduleScan(HTMLParser):
             self._stack.pop()
             self._section.pop()
 
+    def parse_marked_section(self, i, report=1):
+        """Browsers take such a section for a comment."""
+        return self.parse_bogus_comment(i, report)
+
     def handle_data(self, data):
         if self._cell is not None:
             self._cell.append(data)
 
 
-def schedule_records(html: str | None) -> list[tuple[int, dict[str, str]]]:
-    """(row_no, record) of the kept rows of a page's schedule table."""
+def schedule_table(html: str | None):
+    """The page's schedule table, or None without a complete one."""
     if not html:
-        return []
+        return None
     scan = _ScheduleScan()
     scan.feed(html)
     scan.close()
     table = next((t for t in scan.tables if SCHEDULE_ID.search(t.id)), None)
     if table is None:
         table = next((t for t in scan.tables if "stats_table" in t.classes), None)
-    if table is None or not (table.has_thead and table.has_tbody):
+    return table if table is not None and table.has_thead and table.has_tbody else None
+
+
+def schedule_records(html: str | None) -> list[tuple[int, dict[str, str]]]:
+    """(row_no, record) of the kept rows of a page's schedule table."""
+    table = schedule_table(html)
+    if table is None:
         return []
     out = []
     for row_no, (classes, cells) in enumerate(table.rows):
@@ -165,6 +175,18 @@ def _extract(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         })
 
 
+def _without_table(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for batch in batches:
+        yield batch.loc[[schedule_table(html) is None for html in batch["html"]], ["page_id", "league", "season"]]
+
+
+def pages_without_table(pages: DataFrame) -> DataFrame:
+    """(page_id, league, season) of the pages that have no complete schedule table."""
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+    return spread(pages).select("page_id", "league", "season", "html").mapInPandas(
+        _without_table, "page_id bigint, league string, season int")
+
+
 # Pages can be several MB each; Arrow batches of this many pages keep a
 # Python worker's memory bounded whatever the session default is.
 PAGES_PER_BATCH = 64

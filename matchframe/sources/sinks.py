@@ -21,8 +21,13 @@ REFRESH_COLUMNS = ("match_id", "season", "date", "home_team", "away_team", "home
                    "away_goals", "home_xg", "away_xg")
 
 
-def write_seasons(df: DataFrame, path: str) -> None:
-    """Replace the seasons present in ``df`` under ``path``; keep the rest."""
+def write_seasons(df: DataFrame, path: str, order: tuple[str, ...] = ()) -> None:
+    """Replace the seasons present in ``df`` under ``path``; keep the rest.
+
+    With ``order``, each season's rows are in that order across its files.
+    """
+    if order:
+        df = df.repartitionByRange("season", *order).sortWithinPartitions("season", *order)
     (df.write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")
      .partitionBy("season")

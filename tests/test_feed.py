@@ -50,7 +50,7 @@ def payloads(spark):
 def test_envelopes_and_rejects(spark):
     p = payloads(spark)
     reasons = {r["payload_id"]: r["reason"] for r in feed.rejects(p).collect()}
-    assert reasons == {2: "error_envelope", 3: "invalid_json"}
+    assert reasons == {2: "feed_error", 3: "invalid_json"}
     rows = feed.envelope_rows(p).collect()
     assert sorted((r["payload_id"], r["position"]) for r in rows) == \
         [(1, 0), (1, 1), (4, 0), (4, 1), (5, 0), (6, 0)]

@@ -39,4 +39,33 @@ def test_incremental_refresh_is_idempotent(spark, sf0001, scratch_dir):
     assert once == twice == full
     assert any(r[-1] == latest for r in full) and any(r[-1] != latest for r in full)
     rejects = spark.read.parquet(os.path.join(scratch_dir, "rejects"))
-    assert rejects.filter(F.col("kind") == "payload").count() > 0
+    assert rejects.filter(F.col("source") == "feed").count() > 0
+    # A refresh whose pages are missing leaves the stored season alone.
+    src.pages = src.pages.limit(0)
+    assert table(plan.ingest(spark, src, scratch_dir, as_of, season=latest)) == full
+
+
+def test_bad_records_are_listed_and_stop_nothing(spark, scratch_dir):
+    # Pages and bodies made up for the test, most of them broken on purpose.
+    good = ('<table id="sched_2022-2023_1"><thead><tr><th>Date</th><th>Home</th><th>Score</th><th>Away</th><th>Venue</th></tr></thead>'
+            '<tbody><tr><td>2022-09-03</td><td>A</td><td>2–1</td><td>B</td><td>V</td></tr></tbody></table>')
+    at = dt.datetime(2023, 1, 1)
+    pages = spark.createDataFrame([(1, 2022, "L", at, good), (2, 2022, "L", at, "<![foo[x]]>" + good), (3, 2022, "L", at, "<p>"),
+                                   (4, 2022, "L", at, good.replace("tbody", "div"))],
+                                  "page_id bigint, season int, league string, fetched_at timestamp, html string")
+    bodies = ['{"errors":[],"response":[]}', '{"errors":[],"response":[]} more', '{"errors":{"a":1}}', "", '{"errors":', '{"response":[]}{}']
+    payloads = spark.createDataFrame([(i, "fixtures", "L", 2022, None, at, b) for i, b in enumerate(bodies)],
+                                     "payload_id bigint, endpoint string, league string, season int, fixture_id bigint, "
+                                     "fetched_at timestamp, body string")
+    got = {(r.source, r.record_id): r.reason for r in plan.all_rejects(plan.Landed(pages, payloads, None)).collect()}
+    assert got == {("pages", 3): "no_table", ("pages", 4): "no_table", ("feed", 1): "invalid_json", ("feed", 2): "feed_error",
+                   ("feed", 3): "invalid_json", ("feed", 4): "invalid_json", ("feed", 5): "invalid_json"}
+
+
+def test_default_instant_ignores_the_machine_zone(spark):
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        micros = spark.range(1).select(F.unix_micros(ingestion.as_of_literal())).first()[0]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert micros == 1768694400 * 10**6

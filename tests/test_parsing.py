@@ -55,3 +55,8 @@ def test_side_xg_last_entry_wins(spark):
     r = df.select(parsing.side_xg(F.col("stats"), F.col("h")),
                   parsing.side_xg(F.col("stats"), F.col("a"))).collect()[0]
     assert r[0] == 2.5 and r[1] is None
+
+
+def test_kickoff_needs_a_full_date(spark):
+    df = spark.createDataFrame([("15:00",), ("2019",), ("2019-05",)], "s string")
+    assert [r[0] for r in df.select(parsing.kickoff_utc(F.col("s"))).collect()] == [None] * 3
