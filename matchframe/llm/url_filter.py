@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from matchframe.llm.tasks import ship, stored
 
 KEYS_PER_CASCADE = 20_000_000
+KEYS_AT_HAND = 200_000  # so few undecided keys are separated without further jobs
 
 # Words in a host's labels that mark advertising, tracking and spam hosts.
 UNWANTED_HOST_WORDS = (
@@ -112,9 +113,14 @@ def _set_bits(depth: int, hashes: int, bits: int):
     return run
 
 
-def _encode(keys: DataFrame, count: int, miss: float, depth: int) -> Level:
+def _shape(inside: int, outside: int, depth: int) -> tuple[int, int]:
+    """Hashes per key and 64-bit words of a level; the first one misses rarely, the others half the time."""
+    miss = min(0.5, inside / max(1, outside) * math.sqrt(0.5)) if depth == 0 else 0.5
     hashes = max(1, round(math.log2(1 / miss)))
-    words = max(1, math.ceil(count * hashes / math.log(2) / 64))
+    return hashes, max(1, math.ceil(inside * hashes / math.log(2) / 64))
+
+
+def _encode(keys: DataFrame, hashes: int, words: int, depth: int) -> Level:
     parts = (keys.select("a", "b").mapInArrow(_set_bits(depth, hashes, 64 * words), "word long, value long")
              .groupBy("word").agg(F.bit_or("value").alias("value")).toPandas())
     filled = np.zeros(words, np.uint64)
@@ -136,14 +142,28 @@ def _cascade(keys: DataFrame) -> list[Level]:
     sides = [keys.where("listed"), keys.where("not listed")]
     counts = [side.count() for side in sides]
     levels: list[Level] = []
-    while counts[len(levels) % 2]:
+    while counts[len(levels) % 2] and sum(counts) > KEYS_AT_HAND:
         depth = len(levels)
         inside, outside = depth % 2, (depth + 1) % 2
-        ratio = counts[inside] / max(1, counts[outside])
-        miss = min(0.5, ratio * math.sqrt(0.5)) if depth == 0 else 0.5
-        levels.append(_encode(sides[inside], counts[inside], miss, depth))
+        levels.append(_encode(sides[inside], *_shape(counts[inside], counts[outside], depth), depth))
         sides[outside] = sides[outside].where(_mistaken(list(levels)))
         counts[outside] = sides[outside].count()
+    return _rest(levels, sides) if counts[len(levels) % 2] else levels
+
+
+def _rest(levels: list[Level], sides: list[DataFrame]) -> list[Level]:
+    """The remaining levels, for the few keys that are still undecided."""
+    held = [tuple(side.select("a", "b").toPandas()[c].to_numpy(np.int64) for c in ("a", "b")) for side in sides]
+    while len(held[len(levels) % 2][0]):
+        depth = len(levels)
+        inside, outside = held[depth % 2], held[(depth + 1) % 2]
+        hashes, words = _shape(len(inside[0]), len(outside[0]), depth)
+        level = Level(np.zeros(words, np.uint64), hashes)
+        at = level.positions(*inside, depth).ravel()
+        np.bitwise_or.at(level.words, at >> np.uint64(6), np.uint64(1) << (at & np.uint64(63)))
+        levels.append(level)
+        mistaken = level.holds(*outside, depth)
+        held[(depth + 1) % 2] = tuple(x[mistaken] for x in outside)
     return levels
 
 

@@ -11,8 +11,9 @@ def test_membership_is_exact_over_the_universe(spark, monkeypatch):
     listed = set(r.sample(names, 150))
     universe = spark.createDataFrame([(n,) for n in names] + [(None,), (names[0],)], "key string")
     chosen = spark.createDataFrame([(n,) for n in listed] + [(None,)], "key string")
-    for size in (uf.KEYS_PER_CASCADE, 100):
+    for size, at_hand in ((uf.KEYS_PER_CASCADE, uf.KEYS_AT_HAND), (100, 200)):
         monkeypatch.setattr(uf, "KEYS_PER_CASCADE", size)
+        monkeypatch.setattr(uf, "KEYS_AT_HAND", at_hand)
         test = uf.membership(universe, chosen)
         got = {x.key for x in universe.where(test(universe["key"])).collect()}
         assert got == listed
