@@ -187,12 +187,14 @@ def membership(universe: DataFrame, listed: DataFrame):
     shards = 1 + total // KEYS_PER_CASCADE
     shard = F.pmod(F.col("b"), F.lit(shards))
     context = universe.sparkSession.sparkContext
-    cascades = [context.broadcast(_cascade(keys.where(shard == s) if shards > 1 else keys)) for s in range(shards)]
+    # Plain values travel to executors that have no copy of this package.
+    cascades = [context.broadcast([(level.words, level.hashes) for level in
+                                   _cascade(keys.where(shard == s) if shards > 1 else keys)]) for s in range(shards)]
 
     def tester(levels):
         @F.pandas_udf("boolean")
         def test(a: pd.Series, b: pd.Series) -> pd.Series:
-            return pd.Series(in_cascade(levels.value, a.to_numpy(), b.to_numpy()))
+            return pd.Series(in_cascade([Level(*x) for x in levels.value], a.to_numpy(), b.to_numpy()))
         return test
 
     def listed_key(key: Column) -> Column:
