@@ -19,6 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -29,11 +30,14 @@ COSINE = 0.93
 TABLES = 12
 HASHES = 2
 CELL_ROWS = 4000
+SMALL = 32      # rows of a cell that is compared together with others
+PAIRS = 4096    # pairs compared at once there
 SEED = 7
 
 UNITS = "vec_id long, label string, vector binary"
 BUCKETS = "vec_id long, label string, copies long, vector binary, buckets array<long>"
-LINKS = "vec_id long, linked long, least long"
+CELL = ["length", "label", "bucket", "i", "j"]
+LINKS = "vec_id long, linked long, reached long"
 
 
 def _unit_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -99,63 +103,114 @@ def _hash_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for length in {len(v) for v in vectors}:
             rows = [i for i, v in enumerate(vectors) if len(v) == length]
             for i, keys in zip(rows, buckets(np.stack([vectors[i] for i in rows]))):
-                found[i] = np.unique(keys)
+                found[i] = keys
         yield pa.RecordBatch.from_arrays(
             [*(batch.column(c) for c in ("vec_id", "label", "copies", "vector")), pa.array(found, pa.list_(pa.int64()))],
             ["vec_id", "label", "copies", "vector", "buckets"])
 
 
-def _cell_links(ids, copies, x, keys, bucket, own, other):
-    """(id, linked copies, least linked id) of the rows ``own`` against the rows ``other``."""
-    earlier = sorted({k for row in keys for k in row if k < bucket})
-    place = {k: i for i, k in enumerate(earlier)}
-    shared = np.zeros((len(ids), max(1, len(earlier))), np.float32)
-    for i, row in enumerate(keys):
-        shared[i, [place[k] for k in row if k < bucket]] = 1
-    for start in range(0, len(own), 512):
-        part = own[start:start + 512]
-        linked = (x[part] @ x[other].T >= COSINE) & (shared[part] @ shared[other].T == 0)
-        linked &= ids[part][:, None] != ids[other][None, :]
-        for i in np.flatnonzero(linked.any(axis=1)):
-            hit = other[linked[i]]
-            yield int(ids[part[i]]), int(copies[hit].sum()), int(ids[hit].min())
+def _starts(rows: pa.Table) -> np.ndarray:
+    """Whether each row begins a cell; the rows are sorted by cell."""
+    new = np.zeros(len(rows), bool)
+    new[:1] = True
+    for name in CELL:
+        column = rows.column(name).combine_chunks()
+        new[1:] |= pc.not_equal(column.slice(1), column.slice(0, len(column) - 1)).to_numpy(zero_copy_only=False)
+    return new
 
 
-def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Links within each cell; rows arrive sorted by cell."""
-    def cells():
-        held, last = [], None
-        for batch in batches:
-            for row in batch.to_pylist():
-                cell = (row["label"], row["bucket"], len(row["vector"]), row["i"], row["j"])
-                if cell != last and held:
-                    yield last, held
-                    held = []
-                last = cell
-                held.append(row)
-        if held:
-            yield last, held
-
-    out: list[tuple[int, int, int]] = []
-    for (_, bucket, _, i, j), rows in cells():
-        if len(rows) < 2:
+def _whole_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Table, np.ndarray]]:
+    """The rows again, cut only between cells, with their ``_starts``."""
+    held = None
+    for batch in batches:
+        rows = pa.Table.from_batches([batch])
+        held = rows if held is None else pa.concat_tables([held, rows])
+        new = _starts(held)
+        last = int(np.flatnonzero(new)[-1]) if len(new) else 0
+        if last:
+            yield held.slice(0, last), new[:last]
+            held = held.slice(last)
+    if held is not None and len(held):
+        yield held, _starts(held)
+
+
+def _met_before(keys_a: np.ndarray, keys_b: np.ndarray, bucket: np.ndarray) -> np.ndarray:
+    """Whether each pair of rows also shares a bucket with a smaller key."""
+    return ((keys_a[:, :, None] == keys_b[:, None, :]) & (keys_a < bucket[:, None])[:, :, None]).any(axis=(1, 2))
+
+
+def _small_cells(cell: np.ndarray, rows: dict[str, np.ndarray]) -> Iterator[tuple]:
+    """Links (id, linked copies, linked id) within all cells at once; ``cell`` numbers the rows' cells."""
+    ids, copies, x, keys = (rows[c] for c in ("vec_id", "copies", "vector", "buckets"))
+    for apart in range(1, len(cell)):
+        first = np.flatnonzero(cell[apart:] == cell[:-apart])
+        if not len(first):
+            break
+        for start in range(0, len(first), PAIRS):
+            a = first[start:start + PAIRS]
+            b = a + apart
+            near = (np.einsum("ij,ij->i", x[a], x[b]) >= COSINE) & (
+                (rows["i"][a] == rows["j"][a]) | (rows["part"][a] != rows["part"][b]))
+            a, b = a[near], b[near]
+            new = ~_met_before(keys[a], keys[b], rows["bucket"][a])
+            a, b = a[new], b[new]
+            yield ids[a], copies[b], ids[b]
+            yield ids[b], copies[a], ids[a]
+
+
+def _large_cell(rows: dict[str, np.ndarray]) -> tuple:
+    """(id, linked copies, smallest id reached within the cell) of a cell's linked rows."""
+    ids, copies, x, keys, part = (rows[c] for c in ("vec_id", "copies", "vector", "buckets", "part"))
+    i, j, bucket = rows["i"][0], rows["j"][0], rows["bucket"][0]
+    own, other = np.flatnonzero(part == i), np.flatnonzero(part == j)
+    # Which smaller keys each row has, of those that several rows have.
+    values, place, count = np.unique(keys, return_inverse=True, return_counts=True)
+    column = np.cumsum(told := (values < bucket) & (count > 1)) - 1
+    place = place.reshape(keys.shape)
+    row, at = np.nonzero(told[place])
+    earlier = np.zeros((len(ids), max(1, told.sum())), np.float32)
+    earlier[row, column[place[row, at]]] = 1
+
+    linked, root = np.zeros(len(ids), np.int64), ids.copy()
+    for start in range(0, len(own), 512):
+        block = own[start:start + 512]
+        near = x[block] @ x[other].T >= COSINE
+        near &= ids[block][:, None] != ids[other][None, :]
+        if not near.any():
             continue
-        ids, copies, group = (np.array([r[c] for r in rows]) for c in ("vec_id", "copies", "part"))
-        x = np.stack([np.frombuffer(r["vector"], np.float64) for r in rows])
-        keys = [r["buckets"] for r in rows]
-        sides = np.flatnonzero(group == i), np.flatnonzero(group == j)
-        out.extend(_cell_links(ids, copies, x, keys, bucket, *sides))
+        near &= earlier[block] @ earlier[other].T == 0
+        linked[block] += near @ copies[other]
         if i != j:
-            out.extend(_cell_links(ids, copies, x, keys, bucket, *reversed(sides)))
-        if len(out) > 50_000:
-            yield _links(out)
-            out = []
-    yield _links(out)
+            linked[other] += copies[block] @ near
+        for k in np.flatnonzero(near.any(axis=1)):
+            roots = root[other[near[k]]]
+            if (roots != root[block[k]]).any():
+                joined = np.append(np.unique(roots), root[block[k]])
+                root[np.isin(root, joined)] = joined.min()
+    found = linked > 0
+    return ids[found], linked[found], root[found]
 
 
-def _links(out: list[tuple[int, int, int]]) -> pa.RecordBatch:
-    columns = zip(*out) if out else ((), (), ())
-    return pa.RecordBatch.from_arrays([pa.array(list(c), pa.int64()) for c in columns], ["vec_id", "linked", "least"])
+def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Links within each cell; rows arrive sorted by cell."""
+    for table, new in _whole_cells(batches):
+        length = table.column("length").to_numpy()
+        edges = [0, *(np.flatnonzero(np.diff(length)) + 1).tolist(), len(table)]
+        for begin, end in zip(edges, edges[1:]):
+            part = table.slice(begin, end - begin).combine_chunks()
+            rows = {c: part.column(c).to_numpy() for c in ("vec_id", "copies", "bucket", "part", "i", "j")}
+            rows["vector"] = np.frombuffer(b"".join(part.column("vector").to_pylist())).reshape(len(part), -1)
+            rows["buckets"] = pc.list_flatten(part.column("buckets")).to_numpy().reshape(len(part), -1)
+            cell = np.cumsum(new[begin:end]) - 1
+            sizes = np.bincount(cell)
+            small = sizes[cell] <= SMALL
+            found = list(_small_cells(cell[small], {c: v[small] for c, v in rows.items()}))
+            stops = np.cumsum(sizes)
+            for k in np.flatnonzero(sizes > SMALL):
+                found.append(_large_cell({c: v[stops[k] - sizes[k]:stops[k]] for c, v in rows.items()}))
+            for links in found:
+                if len(links[0]):
+                    yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in links], ["vec_id", "linked", "reached"])
 
 
 def near_duplicates(vectors: DataFrame) -> DataFrame:
@@ -176,15 +231,16 @@ def near_duplicates(vectors: DataFrame) -> DataFrame:
     placed = stored(merged.select("vec_id", "label", "copies", "vector").mapInArrow(_hash_rows, BUCKETS), "buckets")
     sizes = (placed.select("label", F.explode("buckets").alias("bucket")).groupBy("label", "bucket").count()
              .where("count > 1").select("label", "bucket", F.ceil(F.col("count") / CELL_ROWS).cast("int").alias("parts")))
-    rows = (placed.withColumn("bucket", F.explode("buckets")).join(sizes, ["label", "bucket"])
-            .withColumn("part", F.pmod(F.hash("vec_id"), "parts"))
-            .withColumn("with", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-            .withColumns({"i": F.least("part", "with"), "j": F.greatest("part", "with")}))
-    cell = ["label", "bucket", "i", "j"]
-    links = stored(rows.repartition(*cell).sortWithinPartitions("label", "bucket", F.length("vector"), "i", "j")
-                   .select("vec_id", "label", "copies", "vector", "buckets", "bucket", "part", "i", "j")
+    # Only ids are dealt out until the cells are known; then each cell's vectors meet once.
+    cells = (placed.select("vec_id", "label", F.explode("buckets").alias("bucket")).join(sizes, ["label", "bucket"])
+             .withColumn("part", F.pmod(F.hash("vec_id"), "parts"))
+             .withColumn("with", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+             .select("vec_id", "bucket", "part", F.least("part", "with").alias("i"), F.greatest("part", "with").alias("j")))
+    rows = cells.join(placed.withColumn("length", F.length("vector")), "vec_id")
+    links = stored(rows.repartition(*CELL).sortWithinPartitions(*CELL)
+                   .select(*CELL, "part", "vec_id", "copies", "vector", "buckets")
                    .mapInArrow(_compare, LINKS), "vector-links")
-    grouped = components(links.select(F.col("vec_id").alias("a"), F.col("least").alias("b")))
+    grouped = components(links.select(F.col("vec_id").alias("a"), F.col("reached").alias("b")))
     first = (merged.join(links.groupBy("vec_id").agg(F.sum("linked").alias("linked")), "vec_id", "left")
              .join(grouped.withColumnRenamed("id", "vec_id"), "vec_id", "left")
              .select("label", "vector", F.col("vec_id").alias("first"), "copies", "linked", "component"))

@@ -40,6 +40,24 @@ def test_recall_at_the_threshold():
     assert np.mean(met) >= 0.95
 
 
+def cell_rows(x, ids):
+    n = len(ids)
+    zeros = np.zeros(n, np.int64)
+    return {"vec_id": np.array(ids), "copies": zeros + 1, "vector": x, "part": zeros, "i": zeros, "j": zeros,
+            "bucket": zeros + 5, "buckets": np.tile([5], (n, 1))}
+
+
+def test_chain_whose_inner_link_joins_two_smaller_ids():
+    # On a circle, each vector is linked only to its neighbours: 1 - 10 - 11 - 2.
+    turn = np.arange(4) * 0.3
+    rows = cell_rows(np.stack([np.cos(turn), np.sin(turn)], 1), [1, 10, 11, 2])
+    ids, linked, reached = vd._large_cell(rows)
+    assert dict(zip(ids.tolist(), linked.tolist())) == {1: 1, 10: 2, 11: 2, 2: 1}
+    assert set(reached.tolist()) == {1}
+    pairs = {(a, b) for x, _, y in vd._small_cells(np.zeros(4, int), rows) for a, b in zip(x.tolist(), y.tolist())}
+    assert pairs == {(1, 10), (10, 1), (10, 11), (11, 10), (11, 2), (2, 11)}
+
+
 def test_matches_brute_force(spark, monkeypatch):
     r = np.random.default_rng(2)
     rows = []
@@ -60,8 +78,9 @@ def test_matches_brute_force(spark, monkeypatch):
              if labels[i] is not None and labels[i] == labels[j] and units[i] is not None and units[j] is not None
              and len(units[i]) == len(units[j]) and units[i] @ units[j] >= vd.COSINE]
     expected = smallest_reachable(range(len(rows)), links)
-    for size in (vd.CELL_ROWS, 3):
+    for size, small in ((vd.CELL_ROWS, vd.SMALL), (3, vd.SMALL), (3, 1), (vd.CELL_ROWS, 1)):
         monkeypatch.setattr(vd, "CELL_ROWS", size)
+        monkeypatch.setattr(vd, "SMALL", small)
         got = {x.vec_id: x for x in vd.near_duplicates(frame).collect()}
         found = sum(got[i].n_links for i in range(len(rows)))
         assert 0.9 * 2 * len(links) <= found <= 2 * len(links)
