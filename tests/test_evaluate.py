@@ -54,6 +54,15 @@ def test_fold_metrics_pool_rows(spark):
     assert sorted(r["n_samples"] for r in out if r["fold"] is not None) == [3, 10]
 
 
+def test_soft_vote_keeps_every_place_of_a_weight(spark):
+    votes = spark.createDataFrame([("a", 1, 1.0, 0.0, 0.0), ("b", 1, 0.0, 1.0, 0.0)],
+                                  "model string, match_id long, p0 double, p1 double, p2 double")
+    for weights, home in (({"a": 0.333, "b": 0.667}, 0.333), ({"a": 1 / 3, "b": 2 / 3}, 0.3333), ({"a": 30, "b": 10}, 0.75)):
+        row = vote.soft_vote(votes, weights).first()
+        assert (row.p_home, row.outcome) == (home, "Home Win" if home > 0.5 else "Draw")
+    assert vote.weight_type(vote.DEFAULT_WEIGHTS) == "decimal(3,2)"
+
+
 def test_soft_vote_example(spark):
     rows = [("boosted", 0, 1, 0, 0, .6, .2, .2), ("forest", 0, 1, 0, 0, .4, .4, .2),
             ("logistic", 0, 1, 0, 2, .2, .2, .6), ("boosted", 0, 2, 0, 0, .6, .2, .2)]
