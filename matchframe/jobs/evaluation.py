@@ -81,10 +81,9 @@ def chronological_index(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _folds(spark: SparkSession, root: str, **plan) -> DataFrame:
-    indexed = validation.chronological_index(
-        feature_rows(spark, root).select("match_id", "date")).cache()
-    fold_plan = validation.FoldPlan(n=indexed.count(), **plan)
-    return validation.assign_folds(indexed, fold_plan)
+    rows = feature_rows(spark, root).select("match_id", "date").where("date is not null")
+    fold_plan = validation.FoldPlan(n=rows.count(), **plan)
+    return validation.assign_folds(validation.chronological_index(rows), fold_plan)
 
 
 def walk_forward_folds(spark: SparkSession, root: str) -> DataFrame:
@@ -112,7 +111,7 @@ def approx_median_impute(spark: SparkSession, root: str) -> DataFrame:
 
 def standardize(spark: SparkSession, root: str) -> DataFrame:
     df, cols = _training(spark, root)
-    imputed = prepare.median_impute(df, cols).select("match_id", *cols).cache()
+    imputed = prepare.median_impute(df, cols).select("match_id", *cols)
     return prepare.standardize(imputed, cols)
 
 

@@ -36,22 +36,22 @@ def _training_input(spark: SparkSession, root: str):
     return df, matrix.training_columns(df)
 
 
-def _selection_input(spark: SparkSession, root: str):
+def _importance(spark: SparkSession, root: str, selector) -> DataFrame:
     df = _rows(spark, root)
     features = matrix.selection_columns(df)
     rows = df.select("match_id", "target", *features)
-    data, _ = training.prepared(rows, features, rows)
-    return data.cache(), features
+    data = training.prepared(rows, features, rows)[0].cache()
+    report = selector(data, features)
+    data.unpersist()
+    return report
 
 
 def l1_selection(spark: SparkSession, root: str) -> DataFrame:
-    data, features = _selection_input(spark, root)
-    return training.l1_importance(data, features)
+    return _importance(spark, root, training.l1_importance)
 
 
 def gain_selection(spark: SparkSession, root: str) -> DataFrame:
-    data, features = _selection_input(spark, root)
-    return training.gain_importance(data, features)
+    return _importance(spark, root, training.gain_importance)
 
 
 def select_features(spark: SparkSession, root: str) -> DataFrame:
@@ -62,6 +62,7 @@ def select_features(spark: SparkSession, root: str) -> DataFrame:
     report.write.mode("overwrite").parquet(os.path.join(out, "importance"))
     training.pruned_matrix(df, report).write.mode("overwrite").parquet(
         os.path.join(out, "pruned_matrix"))
+    report.unpersist()
     return spark.read.parquet(os.path.join(out, "importance"))
 
 

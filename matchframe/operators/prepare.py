@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType
 
@@ -31,15 +31,74 @@ def medians(df: DataFrame, columns: Sequence[str], approx: bool = False) -> dict
     """Median of non-null values per column (exact, or approximate)."""
     if not columns:
         return {}
-    if approx:
-        aggs = [F.percentile_approx(F.col(c).cast("double"), 0.5, APPROX_ACCURACY).alias(c)
-                for c in columns]
-    else:
-        aggs = [F.median(F.col(c).cast("double")).alias(c) for c in columns]
-    row = df.agg(*aggs).first()
+    if not approx:
+        return medians_by(df, columns, F.lit(0)).get(0, dict.fromkeys(columns))
+    row = df.agg(*[F.percentile_approx(F.col(c).cast("double"), 0.5, APPROX_ACCURACY).alias(c)
+                   for c in columns]).first()
     return {c: row[c] for c in columns}
 
 
+def medians_by(df: DataFrame, columns: Sequence[str], group: Column) -> dict[int, dict[str, float | None]]:
+    """Exact medians per column within few groups, without a column's values in one task.
+
+    A sketch gives two values close around each median and one aggregation
+    their exact ranks.  Where both middle ranks fall on one of those values,
+    that is the median; otherwise only the values between them are ranked.
+    """
+    df = df.select(group.alias("g"), *[F.col(c).cast("double").alias(f"c{i}") for i, c in enumerate(columns)])
+    near = [0.5 - 2 / APPROX_ACCURACY, 0.5 + 2 / APPROX_ACCURACY]
+    around = {r["g"]: r for r in df.groupBy("g").agg(*[
+        F.percentile_approx(f"c{i}", near, APPROX_ACCURACY).alias(f"c{i}") for i in range(len(columns))]).collect()}
+
+    def bound(i: int, side: int) -> Column:
+        return per_group(F.col("g"), {g: r[f"c{i}"][side] if r[f"c{i}"] else None for g, r in around.items()})
+
+    if not around:
+        return {}
+    ranks = df.groupBy("g").agg(*[agg for i in range(len(columns)) for agg in (
+        F.count(f"c{i}").alias(f"n{i}"), F.count_if(F.col(f"c{i}") < bound(i, 0)).alias(f"below{i}"),
+        F.count_if(F.col(f"c{i}") <= bound(i, 1)).alias(f"upto{i}"))]).collect()
+    out: dict[int, dict[str, float | None]] = {r["g"]: dict.fromkeys(columns) for r in ranks}
+    unsettled = []  # group, column, lowest and highest value to rank, ranks from there
+    for r in ranks:
+        for i, c in enumerate(columns):
+            n, below = r[f"n{i}"], r[f"below{i}"]
+            if not n:
+                continue
+            low, high = around[r["g"]][f"c{i}"]
+            first, last = (n - 1) // 2 + 1, n // 2 + 1
+            if not below < first <= last <= r[f"upto{i}"]:
+                low, high, below = float("-inf"), float("nan"), 0  # NaN is the largest double
+            if low == high:
+                out[r["g"]][c] = low
+            else:
+                unsettled.append((r["g"], i, low, high, first - below, last - below))
+    if not unsettled:
+        return out
+    inside = F.array(*[
+        F.when((F.col("g") == g) & F.col(f"c{i}").between(low, high),
+               F.struct(F.lit(i).alias("i"), F.col(f"c{i}").alias("x"), F.lit(first).alias("first"),
+                        F.lit(last).alias("last")))
+        for g, i, low, high, first, last in unsettled])
+    counted = (df.select("g", F.explode(F.filter(inside, lambda v: v.isNotNull())).alias("v"))
+               .groupBy("g", "v.i", "v.x", "v.first", "v.last").count())
+    upto = F.sum("count").over(Window.partitionBy("g", "i").orderBy("x"))
+    middle = (counted.withColumn("upto", upto)
+              .where((F.col("upto") >= F.col("first")) & (F.col("upto") - F.col("count") < F.col("last")))
+              .groupBy("g", "i").agg((F.min("x") * 0.5 + F.max("x") * 0.5).alias("median")))
+    for r in middle.collect():
+        out[r["g"]][columns[r["i"]]] = r["median"]
+    return out
+
+
+def per_group(group: Column, values: Mapping[int, float | None]) -> Column:
+    """The value of each row's group as a literal; null for other groups."""
+    expr = F.lit(None).cast("double")
+    for g, v in values.items():
+        expr = F.when(group == g, F.lit(None if v is None else float(v)).cast("double")).otherwise(expr)
+    return expr
+
+
 def fill_column(x: Column, value: Column) -> Column:
     """Null -> ``value``; then +/-inf -> 0; anything left -> 0."""
     filled = F.coalesce(x, value)
@@ -93,14 +152,11 @@ def standardize(df: DataFrame, columns: Sequence[str], fit_on: DataFrame | None
 
 
 def class_weights(df: DataFrame, label: str = "target") -> DataFrame:
-    """``weight`` = n / (k * n_c) for each row's class c."""
-    counts = df.groupBy(label).agg(F.count(F.lit(1)).alias("__nc"))
-    row = counts.agg(F.sum("__nc").alias("n"), F.count(F.lit(1)).alias("k")).first()
-    n, k = row["n"] or 0, row["k"] or 0
-    if not n:
-        return df.withColumn("weight", F.lit(None).cast("double"))
-    w = counts.select(label, (F.lit(float(n)) / (F.lit(float(k)) * F.col("__nc"))).alias("weight"))
-    return df.join(w, label, "left")
+    """``weight`` = n / (k * n_c) for each row's class c, as literals; null without a class."""
+    counts = {r[label]: r["count"] for r in df.groupBy(label).count().collect()}
+    n = sum(counts.values())
+    return df.withColumn("weight", per_group(F.col(label), {
+        c: n / (len(counts) * n_c) for c, n_c in counts.items() if c is not None}))
 
 
 def align(df: DataFrame, features: Sequence[str], stats: Mapping[str, tuple[float, float]],

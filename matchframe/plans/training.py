@@ -38,7 +38,7 @@ def prepared(df: DataFrame, features: Sequence[str], fit_on: DataFrame) -> tuple
 
 
 def fold_statistics(assigned: DataFrame, data: DataFrame, features: Sequence[str]) -> dict[int, dict]:
-    """Medians and moments of each fold's training rows, two aggregations.
+    """Medians and moments of each fold's training rows.
 
     Training rows are repeated once per fold they belong to, so the grouped
     aggregations see each fold's rows and nothing later.  The result is one
@@ -47,12 +47,10 @@ def fold_statistics(assigned: DataFrame, data: DataFrame, features: Sequence[str
     train = (assigned.filter(F.col("role") == "train").select("fold", "match_id")
              .join(data, "match_id"))
     train = prepare.as_doubles(train, features)
-    med_rows = train.groupBy("fold").agg(
-        *[F.median(c).alias(f"m{i}") for i, c in enumerate(features)]).collect()
-    med = {r["fold"]: {c: r[f"m{i}"] for i, c in enumerate(features)} for r in med_rows}
+    med = prepare.medians_by(train, features, F.col("fold"))
     fill = F.col("fold")
     imputed = train.withColumns({
-        c: prepare.fill_column(F.col(c), _per_fold(fill, {f: m[c] for f, m in med.items()}))
+        c: prepare.fill_column(F.col(c), prepare.per_group(fill, {f: m[c] for f, m in med.items()}))
         for c in features})
     aggs = []
     for i, c in enumerate(features):
@@ -68,14 +66,6 @@ def fold_statistics(assigned: DataFrame, data: DataFrame, features: Sequence[str
     return stats
 
 
-def _per_fold(fold, values: Mapping[int, float | None]):
-    expr = None
-    for f, v in values.items():
-        lit = F.lit(None).cast("double") if v is None else F.lit(float(v))
-        expr = F.when(fold == f, lit) if expr is None else expr.when(fold == f, lit)
-    return expr
-
-
 def apply_statistics(df: DataFrame, features: Sequence[str], stats: dict) -> DataFrame:
     return prepare.scale(prepare.impute(df, features, stats["medians"]), features, stats["moments"])
 

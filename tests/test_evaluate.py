@@ -87,11 +87,26 @@ def test_median_impute_and_population_scaling(spark):
     assert prepare.moments(const, ["x"])["x"] == (4.0, 1.0)
 
 
+def test_exact_medians_by_group(spark):
+    rng = random.Random(5)
+    rows = [(g, rng.gauss(0, 1) if i % 9 else None, float(rng.randrange(3)), None,
+             rng.choice([float("inf"), float("nan"), 1.0]))
+            for g, n in ((0, 30_001), (1, 30_000), (2, 2), (3, 1)) for i in range(n)]
+    df = spark.createDataFrame(rows, "g int, fine double, coarse double, none double, odd double")
+    columns = ["fine", "coarse", "none", "odd"]
+    want = {r["g"]: r for r in df.groupBy("g").agg(*[F.median(c).alias(c) for c in columns]).collect()}
+    for g, found in prepare.medians_by(df, columns, F.col("g")).items():
+        assert repr(found) == repr({c: want[g][c] for c in columns})
+    assert prepare.medians(df.limit(0), columns) == dict.fromkeys(columns)
+
+
 def test_class_weights_balance(spark):
     df = spark.createDataFrame([(i, t) for i, t in enumerate([0, 0, 0, 1, 2, 2])],
                                "match_id int, target int")
     w = prepare.class_weights(df).groupBy("target").agg(F.sum("weight").alias("s")).collect()
     assert all(abs(r["s"] - 2.0) < 1e-12 for r in w)
+    plan = prepare.class_weights(df)._jdf.queryExecution().toString()
+    assert "Join" not in plan and "Exchange" not in plan
 
 
 def test_survivors_fall_back_to_top_features(spark):
