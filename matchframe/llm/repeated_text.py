@@ -256,13 +256,15 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     ship()
     keyed = _keyed(docs)
     anchors = stored(keyed.mapInArrow(_find_regions, ANCHORS), "anchors")
-    again = (anchors.groupBy("anchor").agg(F.count("*").alias("n"), F.min("region").alias("a"),
-                                           F.max("region").alias("b"))
-             .where("n > 1").select("anchor", (F.col("a") != F.col("b")).alias("mixed")))
+    # Text that repeats one word gives an anchor to most of its regions.  Spark splits such a key
+    # in a join of tables as read, but not in one with the result of an aggregation.
+    again = stored(anchors.groupBy("anchor").agg(F.count("*").alias("n"), F.min("region").alias("a"),
+                                                 F.max("region").alias("b"))
+                   .where("n > 1").select("anchor", (F.col("a") != F.col("b")).alias("mixed")), "again")
     candidates = stored(anchors.join(again, "anchor"), "regions")
     mixed = candidates.where("mixed")
-    kinds = mixed.groupBy("anchor", "region").agg(
-        F.count("*").alias("copies"), F.min(F.struct("doc_id", "text_key", "first", "last", "at")).alias("one"))
+    kinds = stored(mixed.groupBy("anchor", "region").agg(
+        F.count("*").alias("copies"), F.min(F.struct("doc_id", "text_key", "first", "last", "at")).alias("one")), "kinds")
     whole = candidates.where("not mixed").select("doc_id", "text_key", "first", "last").unionAll(
         mixed.join(kinds.where("copies > 1").select("anchor", "region"), ["anchor", "region"], "left_semi")
         .select("doc_id", "text_key", "first", "last"))
