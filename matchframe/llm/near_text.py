@@ -248,9 +248,11 @@ def _rest(members: DataFrame, chunks: DataFrame) -> DataFrame:
     parts = near.groupBy("near").agg(F.ceil(F.count("*") / BLOCK).alias("parts"))
     queries = stored(near.join(parts, "near").select(
         "doc_id", F.xxhash64("near", F.pmod(F.xxhash64("doc_id"), "parts")).alias("block")), "queries")
-    wanted = outside.join(queries, "doc_id").groupBy("bucket").agg(F.collect_set("block").alias("blocks"))
-    rows = (mixed.join(wanted, "bucket").select(F.explode("blocks").alias("block"), "doc_id").distinct()
-            .select("block", F.lit(False).alias("query"), "doc_id")
+    wanted = outside.join(queries, "doc_id").groupBy("bucket").agg(F.array_sort(F.collect_set("block")).alias("blocks"))
+    # Near copies share many buckets, and these mostly want the same blocks.
+    rows = (mixed.join(wanted, "bucket").groupBy("doc_id")
+            .agg(F.array_distinct(F.flatten(F.collect_set("blocks"))).alias("blocks"))
+            .select(F.explode("blocks").alias("block"), F.lit(False).alias("query"), "doc_id")
             .unionAll(queries.select("block", F.lit(True), "doc_id")))
     return stored(_by_block(rows.join(chunks, "doc_id").select("block", "query", "doc_id", "chunks"))
                   .mapInArrow(_within_reach, "block long, query boolean, doc_id long"), "reach")
