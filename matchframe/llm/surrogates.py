@@ -1,7 +1,8 @@
 """Personal data replaced by keyed surrogates of the same kind and format.
 
 The same value gets the same surrogate everywhere, so mentions stay linked,
-and different values get different ones.  Numbers go through a keyed
+and different values get different ones.  People are found by a title, a known
+given name, or words around a full name that tell of a person.  Numbers go through a keyed
 permutation of all numbers of their length, which cannot collide; they keep
 their separators, country code and whether their check digit is right.  Names
 keep their gender and script.  Surnames, mail names and secrets come from a
@@ -21,33 +22,50 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from matchframe.llm.given_names import GIVEN
 from matchframe.llm.tasks import ship, stored
 
 MOST_REDRAWN = 1_000_000  # values in the table that tasks hold; surrogates have 2**38 forms
 
-# Given names by script and gender.
-GIVEN = {
-    ("latin", "f"): "Alice Amelia Ana Anna Camille Carmen Charlotte Clara Elena Emily Emma Greta Hannah Ines Isabel Julia "
-                    "Katharina Laura Lucia Maria Marie Olivia Petra Sarah Sofia Sophie Susan Ursula".split(),
-    ("latin", "m"): "Alexander Antonio Carlos Charles Daniel David Diego Felix George Hans Henry Jacques James John Jorge "
-                    "Karl Louis Lukas Michael Miguel Pablo Paul Peter Pierre Robert Stefan Thomas William".split(),
-    ("cyrillic", "f"): "Анна Вера Дарья Екатерина Елена Ирина Мария Наталья Ольга Светлана Татьяна Юлия".split(),
-    ("cyrillic", "m"): "Александр Алексей Андрей Борис Виктор Дмитрий Иван Михаил Николай Олег Павел Сергей".split(),
-}
 TITLES = {"Mr": "m", "Herr": "m", "Señor": "m", "Monsieur": "m", "Mrs": "f", "Ms": "f", "Miss": "f", "Frau": "f",
           "Señora": "f", "Madame": "f", "Mme": "f", "Dr": "", "Prof": ""}
 _GENDER = {name: (script, gender) for (script, gender), names in GIVEN.items() for name in names}
 _SOUNDS = {"latin": ("bdfghklmnprstvwz", "aeiou"), "cyrillic": ("бвгдзклмнпрстфхш", "аеиоу")}
 
-_NAME = r"[A-ZÀ-ÖØ-ÞА-Я](?:[a-zß-öø-ÿа-я]|-(?=[^\W\d_]))+"
-PERSON = re.compile(rf"\b({_NAME})\.? (?=({_NAME})(?: ({_NAME}))?)")
+_UPPER, _LOWER = "A-ZÀ-ÖØ-ÞĆČĎĐĘĚĞİŁŃŇŐŘŚŞŠŤŮŰŹŻŽЁА-Я", "a-zß-öø-ÿĀ-ſа-яё"
+_NAME = rf"[{_UPPER}](?:[{_LOWER}]|-(?=[^\W\d_])|['’](?=[{_UPPER}])|(?<=[{_LOWER}'’-])[{_UPPER}](?=[{_LOWER}]))+"
+PERSON = re.compile(rf"\b({_NAME})\.? (?=(?:[{_UPPER}]\. )?({_NAME})(?: ({_NAME}))?)")
+# What stands before and after a full name whatever the name is: speech, salutations, signatures, mail headers.
+_SPEECH = ("said|says|asked|asks|told|tells|replied|replies|added|adds|wrote|writes|explained|explains|recalled|recalls|sagte|sagt|"
+           "erklärte|schrieb|fragte|dit|déclare|explique|dijo|dice|explicó|escribió|сказал|сказала|написал|написала")
+BEFORE = re.compile(rf"(?:\b(?:{_SPEECH}|[Aa]ccording to|[Mm]y name is|I am|I'm|[Dd]ear|Hi|Liebe|Lieber|Cher|Chère|Querido|Querida)"
+                    r"|\b(?:[Rr]egards|[Ww]ishes|[Ss]incerely|[Yy]ours|[Tt]ruly|[Ff]aithfully|Cheers|Thanks|[Tt]hank you|Grüßen|Grüße|"
+                    r"[Cc]ordialement|[Aa]tentamente|[Ss]aludos|[Уу]важением),?\s*\n|\b[Уу]важением,"
+                    r"|\b(?:From|To|Cc|Name|Author|Contact|Signed|Von|An|De|Nombre|Nom):)\s*\Z")
+AFTER = re.compile(rf",? (?:{_SPEECH})\b| ?<[\w.%+-]+@")
+# Capitalised words that begin or end the names of places and bodies.
+NOT_PEOPLE = frozenset("""
+    A An And As At But By Central Dear East Eastern For From General Great He Her High His I If In International It National
+    New North Northern On Our Red Royal San She South Southern Supreme That The Their They This To United We West Western
+    White World You Your
+    Agency Airlines Army Association Bank Bureau Center Centre Church City College Commission Committee Company Corporation
+    Council Country County Court Cross Customer Customers Department Force Foundation Government Group House Inc Institute
+    Journal Madam Magazine Ministry Motors News Office Party Police Post Press Report School Service Sir Society State States
+    Street Team Times Today Union University
+""".split())
 EMAIL = re.compile(r"[\w.%+-]+@[\w-]+(?:\.[\w-]+)+")
 SECRET = re.compile(r"(?i)\b[\w-]*(?:token|secret|passw(?:or)?d|key)\b[\"']?\s*[:=]\s*[\"']?([\w+/=-]{12,})")
 KNOWN_SECRET = re.compile(r"\b(?:AKIA[0-9A-Z]{16}|gh[opsu]_[0-9A-Za-z]{30,}|sk-[0-9A-Za-z-]{20,})\b")
 IBAN = re.compile(r"\b[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?\b")
 ADDRESS = re.compile(r"(?<![\w.])(?:\d{1,3}\.){3}\d{1,3}(?![\w]|\.\d)")
 NUMBER = re.compile(r"(?<![\w.])(?:\d{13,19}|\d{4}(?:[ -]\d{4}){3}|\d{3}-\d{2}-\d{4})(?![\w])")
-PHONE = re.compile(r"(?<![\w.])(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,5}\)|\d{2,5})[ .-]\d{3,4}[ .-]?\d{3,4}(?!\w)")
+_GAP = r"[ \u00a0\u202f.-]"
+_NEXT = r"[ \u00a0\u202f()./-]{0,3}\d"
+PHONE = re.compile(
+    rf"(?<![\w.])(?:\+\d{{10,15}}|\+1(?:{_NEXT}){{10}}|\+\d(?:{_NEXT}){{6,14}}(?![.-]\d)"
+    rf"|0\d(?:{_GAP}\d\d){{4}}|[6-9]\d\d(?:{_GAP}\d\d){{3}}"  # groups of two digits
+    rf"|(?:\(\d{{2,5}}\)|\d{{2,5}}){_GAP}\d{{3,4}}{_GAP}?\d{{3,4}})(?!\w)")
+COUNTRY = re.compile(r"\+(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3})")
 _ANY_NUMBER = re.compile(r"\d")
 
 Finding = tuple[int, int, str, str]  # start, end, kind, value
@@ -74,7 +92,7 @@ def find(text: str) -> list[Finding]:
         first, second, third = m.groups()
         if first in TITLES:
             given, surname = (2, 3) if third else (None, 2)
-        elif first in _GENDER:
+        elif first in _GENDER or _named(text, m):
             given, surname = 1, 2
         else:
             continue
@@ -94,6 +112,12 @@ def find(text: str) -> list[Finding]:
     return kept
 
 
+def _named(text: str, m: re.Match) -> bool:
+    """Whether the words around two capitalised words tell that they name a person."""
+    return (m[1] not in NOT_PEOPLE and m[2] not in NOT_PEOPLE
+            and bool(AFTER.match(text, m.end(2)) or BEFORE.search(text[max(0, m.start() - 30):m.start()])))
+
+
 def _script(name: str) -> str:
     return "cyrillic" if "Ѐ" <= name[:1] <= "ӿ" else "latin"
 
@@ -143,7 +167,7 @@ def surrogate(kind: str, value: str, key: bytes, attempt: int = 0) -> str:
         if kind == "number" and len(digits) > 12:
             new = _digits(digits[:-1], key, "card")
             return _filled(value, new + str((_check_digit(new) + int(digits[-1]) - _check_digit(digits[:-1])) % 10))
-        code = len(re.match(r"(?:\+(\d+))?", value)[1] or "")
+        code = len(COUNTRY.match("+" + digits)[0]) - 1 if value[0] == "+" else 0
         return _filled(value, digits[:code] + _digits(digits[code:], key, kind))
     if kind == "address":
         try:

@@ -25,6 +25,29 @@ def test_kinds_formats_and_coreference():
     assert re.search(r'token = "[0-9a-f]{40}"', new)
 
 
+def test_phones_of_other_formats():
+    # Made-up numbers.
+    for phone in ("+14155550132", "+33 6 12 34 56 78", "01 23 45 67 89", "01.23.45.67.89", "+34 612 34 56 78", "612 34 56 78",
+                  "+44 (0)20 7946 0958", "+49 30/1234567", "+1(415)555-0132"):
+        assert [x[2:] for x in sg.find(f"Call {phone}, please")] == [("phone", phone)]
+        new = sg.surrogate("phone", phone, KEY)
+        assert new != phone and re.sub(r"\d", "9", new) == re.sub(r"\d", "9", phone)
+        assert new[:2] == phone[:2] or phone[0] != "+"
+    assert [x[2] for x in sg.find("+1 (415) 555-0132 10.20.30.40")] == ["phone", "address"]
+    assert re.sub(r"\D", "", sg.surrogate("phone", "+1 415-555-0132", KEY)) == sg.surrogate("phone", "+14155550132", KEY)[1:]
+
+
+def test_people_by_name_or_context():
+    # Made-up people.
+    for text, names in (("We met Priya Patel.", "Priya Patel"), ("Xochi Tlatoa said no.", "Xochi Tlatoa"),
+                        ('"No," said Xochi Tlatoa.', "Xochi Tlatoa"), ("Best regards,\nXochi Tlatoa\n", "Xochi Tlatoa"),
+                        ("From: Xochi Tlatoa <x>", "Xochi Tlatoa"), ("Then John F. O'Brien left", "John O'Brien"),
+                        ("Zoe Smith-McDonald's car", "Zoe Smith-McDonald")):
+        assert [v for *_, v in sg.find(text)] == names.split(), text
+    for text in ("The White House said no.", "We saw Big Ben.", "South Korea said", "Dear Sir or Madam"):
+        assert sg.find(text) == []
+
+
 def test_plain_text_stays():
     for text in ("", "In 2024 we had 15 rooms, 3.5 on 12.4.2020.", "The The key is: here", "version 1.2.3", "a@b"):
         assert sg.replace(text, KEY, {}) == (text, 0)
