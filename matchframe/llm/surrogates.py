@@ -5,8 +5,9 @@ and different values get different ones.  People are found by a title, a known
 given name, or words around a full name that tell of a person.  Numbers go through a keyed
 permutation of all numbers of their length, which cannot collide; they keep
 their separators, country code and whether their check digit is right.  Names
-keep their gender and script.  Surnames, mail names and secrets come from a
-keyed hash; before any text is changed, all values of the corpus are
+keep their gender and script.  Known given names are permuted among each other
+too.  Other given names, surnames, mail names and secrets come from a keyed
+hash; before any text is changed, all values of the corpus are
 checked for surrogates that are equal to each other or to a real value, and
 those are drawn again.
 """
@@ -17,6 +18,7 @@ import hashlib
 import ipaddress
 import re
 from collections.abc import Callable, Iterator
+from functools import lru_cache
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -30,6 +32,7 @@ MOST_REDRAWN = 1_000_000  # values in the table that tasks hold; surrogates have
 TITLES = {"Mr": "m", "Herr": "m", "Señor": "m", "Monsieur": "m", "Mrs": "f", "Ms": "f", "Miss": "f", "Frau": "f",
           "Señora": "f", "Madame": "f", "Mme": "f", "Dr": "", "Prof": ""}
 _GENDER = {name: (script, gender) for (script, gender), names in GIVEN.items() for name in names}
+_ENDINGS = {("latin", "f"): "na", ("latin", "m"): "n", ("cyrillic", "f"): "на", ("cyrillic", "m"): "н"}
 _SOUNDS = {"latin": ("bdfghklmnprstvwz", "aeiou"), "cyrillic": ("бвгдзклмнпрстфхш", "аеиоу")}
 
 _UPPER, _LOWER = "A-ZÀ-ÖØ-ÞĆČĎĐĘĚĞİŁŃŇŐŘŚŞŠŤŮŰŹŻŽЁА-Я", "a-zß-öø-ÿĀ-ſа-яё"
@@ -160,6 +163,13 @@ def _name(number: int, script: str, syllables: int = 6) -> str:
     return out
 
 
+@lru_cache(maxsize=100)
+def _dealt(key: bytes, script: str, gender: str) -> dict[str, str]:
+    """Every known given name and the next one in a keyed order: no two get the same, none its own."""
+    names = sorted(GIVEN[script, gender], key=lambda n: _number(key, "given", n))
+    return dict(zip(names, names[1:] + names[:1]))
+
+
 def surrogate(kind: str, value: str, key: bytes, attempt: int = 0) -> str:
     """The replacement of a value; ``attempt`` counts the collisions before."""
     if kind in ("number", "phone"):
@@ -176,8 +186,9 @@ def surrogate(kind: str, value: str, key: bytes, attempt: int = 0) -> str:
             return _filled(value, _digits("".join(c for c in value if c.isdecimal()), key, "dotted"))
     if kind.startswith("given"):
         _, script, gender = kind.split()
-        names = [n for n in GIVEN[script, gender] if n != value]
-        return names[_number(key, kind, value) % len(names)]
+        known = _dealt(key, script, gender).get(value)
+        # Generated names are longer than any known one, and their endings tell the gender.
+        return known or (_name(_number(key, kind, value, attempt), script) + _ENDINGS[script, gender]).capitalize()
     if kind.startswith("surname"):
         return _name(_number(key, kind, value, attempt), kind.split()[1]).capitalize()
     if kind == "email":
@@ -201,7 +212,7 @@ def surrogate(kind: str, value: str, key: bytes, attempt: int = 0) -> str:
     return "".join(out)
 
 
-DRAWN = ("email", "secret", "iban", "surname latin", "surname cyrillic")
+DRAWN = ("email", "secret", "iban", "surname latin", "surname cyrillic", *(f"given {script} {gender}" for script, gender in GIVEN))
 
 
 def replace(text: str, key: bytes, redrawn: dict[tuple[str, str], int]) -> tuple[str, int]:
@@ -223,7 +234,8 @@ def _batches(make: Callable[[pa.RecordBatch], pa.RecordBatch]):
 def _redrawn(docs: DataFrame, key: bytes) -> dict[tuple[str, str], int]:
     """Attempts of the values whose first surrogate another value has, or is itself a value."""
     def values(batch: pa.RecordBatch) -> pa.RecordBatch:
-        found = {(k, v) for t in batch.column("text").to_pylist() if t for _, _, k, v in find(t) if k in DRAWN}
+        found = {(k, v) for t in batch.column("text").to_pylist() if t for _, _, k, v in find(t)
+                 if k in DRAWN and not (k.startswith("given") and v in _GENDER)}
         return pa.RecordBatch.from_arrays([pa.array([x[i] for x in found], pa.string()) for i in (0, 1)], ["kind", "value"])
 
     schema = "kind string, value string"

@@ -58,6 +58,19 @@ def test_numbers_never_collide():
         assert len({sg.surrogate(kind, v, KEY) for v in values}) == len(values)
 
 
+def test_given_names_stay_apart(spark, monkeypatch):
+    for (script, gender), names in sg.GIVEN.items():
+        new = [sg.surrogate(f"given {script} {gender}", n, KEY) for n in names]
+        assert len(set(new)) == len(names) and all(a != b for a, b in zip(names, new))
+    # Made-up names; one syllable leaves 80 forms, so some of 25 collide.
+    make = sg._name
+    monkeypatch.setattr(sg, "_name", lambda number, script, syllables=1: make(number, script, 1))
+    r = random.Random(2)
+    names = sorted({"".join(r.choices("abcdefgh", k=8)).capitalize() for _ in range(25)})
+    docs = spark.createDataFrame([(f"Mr. {n} Schmidt left",) for n in names], "text string")
+    assert len({x.text for x in sg.replace_personal_data(docs, "key").collect()}) == len(names)
+
+
 def test_collisions_are_drawn_again(spark, monkeypatch):
     # One syllable leaves 80 surnames, so 40 people must collide.
     make = sg._name
