@@ -1,12 +1,10 @@
-"""License notices in documents: exact phrases, and text blocks close to a template.
-
-Everything here is DataFrame expressions.  A block is a line of the text and a
-template the words of a notice; a block matches if it holds at least
-``CONTAINED`` of the template's distinct words.  Such a block must hold one of
-the template's rarest words, so only those are joined on: with the words
-ordered by their frequency in the corpus, a template of n words of which k are
-needed is filed under its first n - k + 1.  A block with fewer than k words
-cannot match, nor one whose first common word leaves fewer than k behind it.
+"""License notices in documents: exact phrases, and passages close to a template.
+
+Everything here is DataFrame expressions over the words of one row.  A passage
+matches a template if it holds at least ``CONTAINED`` of the template's distinct
+words, wherever its lines break.  Passages are only looked at where they can
+match, around each of a few of the template's words.  A template of n words of which k are
+needed cannot match without one of any n - k + 1.
 """
 
 from __future__ import annotations
@@ -60,37 +58,43 @@ def _places(words: Column) -> Column:
                   F.filter(F.transform(words, phrase), lambda p: p.isNotNull())).otherwise(none)
 
 
-def _index(docs: DataFrame, templates) -> list[tuple]:
-    """(word, its place, label, words, needed) for the words that a match cannot lack."""
-    sets = [(label, sorted(set(text.split()))) for label, text in templates]
-    vocabulary = sorted({w for _, s in sets for w in s})
-    counted = (docs.select(F.explode(F.filter(words(F.col("text")), lambda w: w.isin(vocabulary))).alias("word"))
-               .groupBy("word").count().collect())
-    frequency = {r["word"]: r["count"] for r in counted}
-    index = []
-    for label, own in sets:
-        own = sorted(own, key=lambda w: (frequency.get(w, 0), w))
+def _filed(templates) -> dict[str, list[Column]]:
+    """Templates by the words around which they are looked for."""
+    filed: dict[str, list[Column]] = {}
+    for label, text in templates:
+        order = text.split()
+        own = sorted(set(order), key=lambda w: (-len(w), w))  # long words are rare
         needed = math.ceil(CONTAINED * len(own))
-        index += [(w, i, label, own, needed) for i, w in enumerate(own[:len(own) - needed + 1])]
-    return index
-
-
-def template_matches(docs: DataFrame, templates=TEMPLATES) -> DataFrame:
-    """(doc_id, text_key, label, share): every template label whose share of words a block reaches."""
-    index = _index(docs, templates)
-    known = sorted({row[0] for row in index})
-    filed = docs.sparkSession.createDataFrame(
-        index, "word string, place int, label string, template array<string>, needed int")
-    blocks = (docs.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_key"),
-                          F.explode(F.split("text", "\n")).alias("block"))
-              .where(F.translate("block", _UPPER, _UPPER.lower()).rlike("|".join(known)))
-              .select("doc_id", "text_key", F.array_distinct(words(F.col("block"))).alias("words")))
-    rows = blocks.withColumn("word", F.explode(F.filter("words", lambda w: w.isin(known))))
-    near = rows.join(filed, "word").where(
-        (F.size("words") >= F.col("needed")) & (F.size("template") - F.col("place") >= F.col("needed")))
-    common = F.size(F.array_intersect("words", "template"))
-    return near.where(common >= F.col("needed")).groupBy("doc_id", "text_key", "label").agg(
-        F.max(common / F.size("template")).alias("share"))
+        for word in own[:len(own) - needed + 1]:
+            filed.setdefault(word, []).append(F.struct(
+                F.lit(label).alias("label"), F.lit(order.index(word)).alias("place"), F.lit(len(order)).alias("length"),
+                F.lit(needed).alias("needed"), F.array(*map(F.lit, own)).alias("words")))
+    return filed
+
+
+def template_matches(words: Column, templates=TEMPLATES) -> Column:
+    """(label, share) of every passage that holds enough of a template's words.
+
+    A passage has room for the template and its length again on either side.
+    """
+    filed = _filed(templates)
+    known = F.array(*map(F.lit, filed))
+    by_word = F.create_map(*(x for word, entries in filed.items() for x in (F.lit(word), F.array(*entries))))
+
+    def compared(hit: Column) -> Column:
+        def share(t: Column) -> Column:
+            begin = hit.at - t.place - t.length
+            start = F.greatest(begin, F.lit(0))
+            passage = F.slice(words, start + 1, begin + 3 * t.length - start)
+            common = F.size(F.array_intersect(t.words, passage))
+            return F.when(common >= t.needed, F.struct(t.label.alias("label"), (common / F.size(t.words)).alias("share")))
+        return F.filter(F.transform(by_word[hit.word], share), lambda x: x.isNotNull())
+
+    def hit(word: Column, at: Column) -> Column:
+        return F.when(word.isin(list(filed)), F.struct(at.alias("at"), word.alias("word")))
+    hits = F.filter(F.transform(words, hit), lambda x: x.isNotNull())
+    none = F.array().cast("array<struct<label:string,share:double>>")
+    return F.when(F.arrays_overlap(words, known), F.flatten(F.transform(hits, compared))).otherwise(none)
 
 
 def license_scan(docs: DataFrame) -> DataFrame:
@@ -102,16 +106,13 @@ def license_scan(docs: DataFrame) -> DataFrame:
     and the best template's share of words otherwise.  A null text is empty.
     Repeated rows give repeated results; other columns are ignored.
     """
-    own = docs.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_key"), words(F.col("text")).alias("w"))
-    own = own.select("doc_id", "text_key", F.size("w").cast("long").alias("n_words"), _places(F.col("w")).alias("places"))
-    close = (template_matches(docs).groupBy("doc_id", "text_key")
-             .agg(F.collect_set("label").alias("close"), F.max("share").alias("share"))
-             .withColumnsRenamed({"doc_id": "id", "text_key": "key"}))
-    joined = own.join(close, F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("text_key") == F.col("key")), "left")
+    found = (docs.select(F.col("doc_id").cast("long"), words(F.col("text")).alias("w"))
+             .select("doc_id", F.size("w").cast("long").alias("n_words"), _places(F.col("w")).alias("places"),
+                     template_matches(F.col("w")).alias("close")))
     base = F.array_distinct(F.col("places.label"))
-    every = F.array_union(base, F.coalesce("close", F.array().cast("array<string>")))
-    return joined.select(
+    every = F.array_union(base, F.col("close.label"))
+    return found.select(
         "doc_id", "n_words", F.size("places").cast("long").alias("n_base"),
         F.array_min("places.at").alias("first_word"), F.array_max("places.at").alias("last_word"),
         F.array_join(F.array_sort(base), ",").alias("base_labels"), F.array_join(F.array_sort(every), ",").alias("labels"),
-        F.when(F.size("places") > 0, 1.0).otherwise(F.coalesce("share", F.lit(0.0))).alias("score"))
+        F.when(F.size("places") > 0, 1.0).otherwise(F.coalesce(F.array_max("close.share"), F.lit(0.0))).alias("score"))

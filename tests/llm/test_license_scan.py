@@ -31,3 +31,12 @@ def test_phrases_and_templates(spark):
     assert [found[i].labels for i in (2, 4, 8, 9, 11, 12)] == ["mit", "apache", "reserved", "", "", "mit"]
     assert found[12].n_base == 0 and 0.8 <= found[12].score <= 1 and found[11].score == 0
     assert license_scan(docs.limit(0)).count() == 0
+
+
+def test_notices_over_several_lines(spark):
+    texts = [" * Permission is hereby granted, free of charge, to any person obtaining\n * a copy of this software and associated "
+             "documentation files (the\n * \"Software\"), to deal in the Software without restriction, including",
+             "# Redistribution and use in source and binary forms, with or without\n# modification, are permitted provided that the "
+             "following conditions\n# are met:", "Licensed under the Apache\nLicense, Version 2.0", "All rights\r\nreserved"]
+    docs = spark.createDataFrame([(i, "word " * 50 + t + " word" * 50) for i, t in enumerate(texts)], "doc_id long, text string")
+    assert [x.labels for x in license_scan(docs).orderBy("doc_id").collect()] == ["mit", "bsd", "apache", "reserved"]
