@@ -3,7 +3,8 @@
 Everything here is DataFrame expressions over the words of one row.  A passage
 matches a template if it holds at least ``CONTAINED`` of the template's distinct
 words, wherever its lines break.  Passages are only looked at where they can
-match, around each of a few of the template's words.  A template of n words of which k are
+match: around each word that names the license or, for a template that names
+none, around each of a few of its words.  A template of n words of which k are
 needed cannot match without one of any n - k + 1.
 """
 
@@ -16,20 +17,41 @@ from pyspark.sql import functions as F
 
 CONTAINED = 0.8
 
-# Label and opening words of common notices.
+# Label, word that names the license, and opening words or short form of common notices.
 TEMPLATES = (
-    ("apache", "licensed under the apache license version 2 0"),
-    ("bsd", "redistribution and use in source and binary forms with or without modification are permitted provided "
-            "that the following conditions are met"),
-    ("cc", "this work is licensed under a creative commons attribution license"),
-    ("gpl", "this program is free software you can redistribute it and or modify it under the terms of the gnu "
-            "general public license as published by the free software foundation"),
-    ("gpl", "released under the gnu general public license"),
-    ("mit", "permission is hereby granted free of charge to any person obtaining a copy of this software and "
-            "associated documentation files to deal in the software without restriction"),
-    ("mit", "released under the mit license"),
-    ("mpl", "this source code form is subject to the terms of the mozilla public license"),
-    ("reserved", "all rights reserved"),
+    ("apache", "apache", "licensed under the apache license version 2 0"),
+    ("apache", "apache", "licensed under apache 2 0"),
+    ("bsd", None, "redistribution and use in source and binary forms with or without modification are permitted provided "
+                  "that the following conditions are met"),
+    ("bsd", "bsd", "bsd license"),
+    ("bsd", "bsd", "licensed under bsd"),
+    ("bsd", "bsd", "bsd 2 clause"),
+    ("bsd", "bsd", "bsd 3 clause"),
+    ("cc", "commons", "this work is licensed under a creative commons attribution license"),
+    ("cc", "commons", "creative commons attribution"),
+    ("cc", "commons", "creative commons license"),
+    ("cc", "cc", "licensed under cc by"),
+    ("cc", "cc", "released under cc by"),
+    ("cc", "cc", "cc by 2 0"),
+    ("cc", "cc", "cc by 2 5"),
+    ("cc", "cc", "cc by 3 0"),
+    ("cc", "cc", "cc by 4 0"),
+    ("cc", "cc", "cc by sa"),
+    ("cc", "cc", "cc by nc"),
+    ("cc", "cc", "cc by nd"),
+    ("cc", "cc0", "cc0"),
+    ("gpl", "gnu", "this program is free software you can redistribute it and or modify it under the terms of the gnu "
+                   "general public license as published by the free software foundation"),
+    ("gpl", "gnu", "released under the gnu general public license"),
+    ("gpl", "gpl", "licensed under gpl"),
+    ("gpl", "gpl", "released under gpl"),
+    ("mit", None, "permission is hereby granted free of charge to any person obtaining a copy of this software and "
+                  "associated documentation files to deal in the software without restriction"),
+    ("mit", "mit", "released under the mit license"),
+    ("mit", "mit", "licensed under mit"),
+    ("mpl", "mozilla", "this source code form is subject to the terms of the mozilla public license"),
+    ("mpl", "mozilla", "mozilla public license"),
+    ("reserved", "reserved", "all rights reserved"),
 )
 
 _UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
@@ -61,11 +83,11 @@ def _places(words: Column) -> Column:
 def _filed(templates) -> dict[str, list[Column]]:
     """Templates by the words around which they are looked for."""
     filed: dict[str, list[Column]] = {}
-    for label, text in templates:
+    for label, name, text in templates:
         order = text.split()
         own = sorted(set(order), key=lambda w: (-len(w), w))  # long words are rare
         needed = math.ceil(CONTAINED * len(own))
-        for word in own[:len(own) - needed + 1]:
+        for word in [name] if name else own[:len(own) - needed + 1]:
             filed.setdefault(word, []).append(F.struct(
                 F.lit(label).alias("label"), F.lit(order.index(word)).alias("place"), F.lit(len(order)).alias("length"),
                 F.lit(needed).alias("needed"), F.array(*map(F.lit, own)).alias("words")))

@@ -33,6 +33,14 @@ def test_phrases_and_templates(spark):
     assert license_scan(docs.limit(0)).count() == 0
 
 
+def test_short_forms_and_names(spark):
+    texts = {"Licensed under CC BY-NC 4.0.": "cc", "CC BY-SA 3.0": "cc", "Released under the Apache License.": "apache",
+             "Released under the BSD License.": "bsd", "BSD 3-Clause": "bsd", "Released under the MIT License.": "mit",
+             "cc: Ann, by mail": "", "released under the new license": ""}
+    got = license_scan(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert {x.doc_id: x.labels for x in got} == dict(enumerate(texts.values()))
+
+
 def test_notices_over_several_lines(spark):
     texts = [" * Permission is hereby granted, free of charge, to any person obtaining\n * a copy of this software and associated "
              "documentation files (the\n * \"Software\"), to deal in the Software without restriction, including",
