@@ -32,8 +32,9 @@ SAMPLE_PAGES = 2_000
 
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 # Their content is never text of the page.
-SILENT = frozenset("audio button canvas datalist dialog embed form head iframe math noscript object option script select "
+SILENT = frozenset("audio button canvas datalist dialog embed head iframe math noscript object option script select "
                    "style svg template textarea title video".split())
+FORM_WORDS = 20  # a form with fewer words outside its links holds no running text
 INLINE = frozenset("a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q ruby rt rp s "
                    "samp small span strike strong sub sup time tt u var wbr".split())
 # Elements that close an open paragraph.
@@ -91,6 +92,7 @@ class _Tree:
         self.at = Node("", None, 0)
         self.nodes = [self.at]
         self.silent = 0
+        self.form: Node | None = None
         self.block = 0  # number of the text block; it moves on at every block element
         done = 0
         while match := _TAG.search(html, done):
@@ -108,6 +110,8 @@ class _Tree:
                     self._start(tag, match[3])
         if done < len(html):
             self._text(html[done:])
+        if self.form:
+            self._end_form()
 
     def _start(self, tag: str, attributes: str) -> None:
         if tag not in INLINE:
@@ -119,10 +123,14 @@ class _Tree:
         if tag in VOID:
             self._text(" ")
             return
+        if tag == "form" and self.form:  # forms do not nest
+            return
         node = Node(tag, self.at, len(self.nodes))
         node.around, node.within, node.marked, hidden = _described(tag, attributes if len(attributes) > 1 else "")
-        if tag in SILENT or hidden or self.silent:
+        if tag in SILENT or hidden or self.silent or tag == "label" and self.form:
             self.silent += 1
+        if tag == "form":
+            self.form = node
         self.at.children.append(node)
         self.nodes.append(node)
         self.at = node
@@ -138,8 +146,25 @@ class _Tree:
     def _leave(self, node: Node) -> None:
         while self.at is not node.parent:
             self.silent -= self.silent > 0
+            if self.at is self.form:
+                self._end_form()
             self.at = self.at.parent
 
+    def _end_form(self) -> None:
+        """Forget the form's texts unless it holds a heading, a marked article or running text."""
+        inside, self.form = self.nodes[self.form.order:], None
+        if any(n.marked or n.tag == "h1" for n in inside):
+            return
+        linked, count = set(), 0
+        for node in inside:
+            if node.tag == "a" or node.parent in linked:
+                linked.add(node)
+            else:
+                count += sum(len(text.split()) for _, _, text in node.texts)
+        if count < FORM_WORDS:
+            for node in inside:
+                node.texts = []
+
     def _end(self, tag: str) -> None:
         if tag not in INLINE:
             self.block += 1
@@ -187,7 +212,8 @@ def features(nodes: list[Node]) -> np.ndarray:
         i = node.order
         above[i] = min(1, node.around)
         if node.parent is not None:
-            depth[i] = depth[node.parent.order] + 1
+            # A form around a whole page does not move its parts.
+            depth[i] = depth[node.parent.order] + (node.tag != "form")
             above[i] = above[i] or above[node.parent.order]
         at, siblings, alike = place[i]
         chars = node.chars or 1

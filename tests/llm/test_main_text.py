@@ -1,4 +1,5 @@
 import random
+import re
 
 from matchframe.llm import main_text as mt
 
@@ -37,6 +38,23 @@ def test_blocks_references_and_broken_markup():
     assert mt.extract(["plain  text < b", None], []) == ["plain text < b", ""]
 
 
+def test_forms_are_containers():
+    story = "The river rose again. " * 8
+    html = (f"<body><form id=f><input type=hidden value=x><label>Find</label><select><option>One</select><div><p>{story}</p>"
+            "<form><p>Inner</p></form></div></form><form><a href=/>Go</a> Search the site <button>Go</button></form><p>End</body>")
+    assert mt.extract([html], [])[0] == f"{story.strip()}\nInner\nEnd"
+    assert mt.extract(["<form><h1>Short</h1><p>News."], [])[0] == "Short\nNews."
+
+
+def test_articles_within_a_form_are_found(spark):
+    r = random.Random(6)
+    pages = [page(r, i) for i in range(300)]
+    trees = mt.fit(spark.createDataFrame([(h,) for h, _ in pages], "html string"))
+    wrapped = [re.sub("<form>.*?</form>", "", h).replace("<body>", "<body><form method=post>").replace("</body>", "</form></body>")
+               for h, _ in pages]
+    assert sum(a == t for a, (_, t) in zip(mt.extract(wrapped, trees), pages)) >= 294
+
+
 def test_a_dropped_element_has_nothing_kept_below():
     nodes = mt.parse("<div><p>a</p><section><p>b</p><p>c</p></section></div>")
     odds = mt.np.array([1.0, 1.0, 2.0, -5.0, 1.0, 1.0])
