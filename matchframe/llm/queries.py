@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from matchframe.llm import (
     decontamination, license_scan, main_text, near_text, pieces, repeated_text, surrogates,
-    toxicity, url_filter, vector_dedup,
+    token_alignment, toxicity, url_filter, vector_dedup,
 )
 from matchframe.llm.tasks import read_table
 
@@ -63,6 +63,12 @@ def piece_round_trip(spark: SparkSession, root: str) -> DataFrame:
     return pieces.round_trip_digests(read_table(spark, root, "documents"), piece_model())
 
 
+def aligned_tokens(spark: SparkSession, root: str) -> DataFrame:
+    """How the byte-level and the sentence-piece vocabulary cut the same documents."""
+    byte_level = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    return token_alignment.align_tokens(read_table(spark, root, "documents"), byte_level, piece_model()).drop("a", "b")
+
+
 def personal_data_surrogates(spark: SparkSession, root: str) -> DataFrame:
     docs = read_table(spark, root, "documents").select("doc_id", "text")
     return surrogates.replace_personal_data(docs, SURROGATE_KEY)
