@@ -2,10 +2,10 @@
 
 The feature matrix is prepared with statistics fitted only on the rows a
 model may see: per walk-forward fold, the medians and moments of that
-fold's training rows, all folds in one grouped aggregation each.  Each
-(model, fold) fit is its own distributed MLlib job; independent fits are
-submitted from a small thread pool so that they share the cluster, as
-MLlib's own tuning estimators do.  Predictions of every fold are written
+fold's training rows, all folds in one grouped aggregation each.  Boosted
+trees of all folds are fitted side by side; each other (model, fold) fit is
+its own distributed MLlib job.  Independent fits are submitted from a small
+thread pool so that they share the cluster, as MLlib's own tuning estimators do.  Predictions of every fold are written
 once to a table, and all metrics are aggregations over that table.
 """
 
@@ -15,6 +15,7 @@ import datetime as dt
 import os
 from collections.abc import Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -109,19 +110,27 @@ def walk_forward(data: DataFrame, features: Sequence[str], plan: validation.Fold
     bounds = {b[0]: b[2:] for b in plan.bounds()}
     idx = F.col("idx")
 
-    def task(name: str, fold: int) -> DataFrame:
-        train_end, val_start, val_end = bounds[fold]
-        train = apply_statistics(indexed.filter(idx < train_end), features, stats[fold])
-        val = apply_statistics(indexed.filter((idx >= val_start) & (idx < val_end)),
-                               features, stats[fold])
-        out = _fit_and_score(name, train, val, features, settings)
-        return out.select(F.lit(name).alias("model"), F.lit(fold).cast("int").alias("fold"),
-                          "match_id", F.col("target").cast("int").alias("y_true"),
-                          "y_pred", "p0", "p1", "p2")
-
-    jobs = [(name, fold) for name in model_names for fold in range(plan.folds)]
+    def train_rows(fold: int) -> DataFrame:
+        return apply_statistics(indexed.filter(idx < bounds[fold][0]), features, stats[fold])
+
+    def scored(name: str, fold: int, model: models.FittedModel) -> DataFrame:
+        _, val_start, val_end = bounds[fold]
+        val = apply_statistics(indexed.filter((idx >= val_start) & (idx < val_end)), features, stats[fold])
+        return model.predict(val).select(
+            F.lit(name).alias("model"), F.lit(fold).cast("int").alias("fold"), "match_id",
+            F.col("target").cast("int").alias("y_true"), "y_pred", "p0", "p1", "p2")
+
+    def task(name: str, folds: Sequence[int]) -> list[DataFrame]:
+        if name == "boosted":
+            rows = reduce(DataFrame.unionAll, [train_rows(f).withColumn("fold", F.lit(f)) for f in folds])
+            fitted = models.boosted_models(rows, features, settings.boosted, "fold")
+            return [scored(name, f, fitted[f]) for f in folds]
+        return [scored(name, f, models.fit(name, prepare.class_weights(train_rows(f)), features, settings)) for f in folds]
+
+    jobs = [(name, folds) for name in model_names
+            for folds in ([list(bounds)] if name == "boosted" else [[f] for f in bounds])]
     with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-        parts = list(pool.map(lambda j: task(*j), jobs))
+        parts = [part for found in pool.map(lambda j: task(*j), jobs) for part in found]
     preds = parts[0]
     for p in parts[1:]:
         preds = preds.unionByName(p)
@@ -154,7 +163,7 @@ def refit_and_store(spark: SparkSession, data: DataFrame, features: Sequence[str
                     parallelism: int = 3) -> None:
     """Fit every model on all rows and store models, preparation and metadata.
 
-    Layout: ``<root>/<model>/part_<i>`` (MLlib), ``<root>/preparation``
+    Layout: ``<root>/<model>/part_0``, ``<root>/preparation``
     (feature order, medians, means, deviations) and ``<root>/metadata``.
     """
     settings = settings or models.ModelSettings()
@@ -166,7 +175,7 @@ def refit_and_store(spark: SparkSession, data: DataFrame, features: Sequence[str
     def one(name: str):
         t = prepare.class_weights(train) if name in ("forest", "logistic") else train
         model = models.fit(name, t, features, settings)
-        models.save(model, os.path.join(root, name))
+        models.save(spark, model, os.path.join(root, name))
         return name, model.present
 
     with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
@@ -202,7 +211,7 @@ class ModelStore:
         self.medians = {r["feature"]: r["median"] for r in prep}
         self.moments = {r["feature"]: (r["mean"], r["deviation"]) for r in prep}
         meta = spark.read.parquet(os.path.join(root, "metadata")).collect()
-        self.models = {r["model"]: models.load(r["model"], os.path.join(root, r["model"]),
+        self.models = {r["model"]: models.load(spark, r["model"], os.path.join(root, r["model"]),
                                                self.features, r["classes"]) for r in meta}
 
     def align(self, df: DataFrame, fill: str = "median") -> DataFrame:
@@ -287,18 +296,12 @@ def l1_importance(data: DataFrame, features: Sequence[str], C: float = 0.1,
 def gain_importance(data: DataFrame, features: Sequence[str], rounds: int = 100,
                     depth: int = 4, rate: float = 0.1, threshold: float = 0.01,
                     seed: int = 42) -> DataFrame:
-    """Tree split gain of boosted trees (one ensemble per class), relative to
-    the best feature."""
-    params = models.ModelSettings(boosted=models.BoostedParams(
-        rounds=rounds, depth=depth, rate=rate, row_sample=1.0, column_sample=1.0,
-        min_rows=1, seed=seed))
-    fitted = models.fit("boosted", data, features, params)
-    total = [0.0] * len(features)
-    for part in fitted.parts:
-        imp = part.featureImportances.toArray()
-        for j in range(len(features)):
-            total[j] += float(imp[j])
-    best = max(total) if total and max(total) > 0 else 1.0
+    """Total split gain in boosted trees, relative to the best feature."""
+    params = models.BoostedParams(rounds=rounds, depth=depth, rate=rate, row_sample=1.0, column_sample=1.0,
+                                  min_weight=1.0, l1=0.0, l2=1.0, seed=seed)
+    fitted = models.fit("boosted", data, features, models.ModelSettings(boosted=params))
+    total = fitted.model.total_gain(len(features)).tolist()
+    best = max(total) or 1.0
     rows = [(c, "shap_proxy", round(total[j] / best, 6), total[j] / best >= threshold)
             for j, c in enumerate(features)]
     return data.sparkSession.createDataFrame(

@@ -10,7 +10,7 @@ from matchframe.operators import models, validation
 from matchframe.plans import training
 
 FAST = models.ModelSettings(
-    boosted=models.BoostedParams(rounds=8, depth=3, rate=0.3),
+    boosted=models.BoostedParams(rounds=8, depth=3, rate=0.3, l1=0.1, l2=1.0),
     forest=models.ForestParams(trees=20, depth=4),
     logistic=models.LogisticParams(max_iter=200))
 
