@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from matchframe import schemas
 from matchframe.functions import calendar
-from matchframe.operators import form, h2h, reshape, squad, summaries
+from matchframe.operators import elo, form, h2h, reshape, squad, summaries
 from matchframe.plans import features as plan
 from matchframe.session import load_table, work_path
 from matchframe.sources import matches as src
@@ -210,3 +210,8 @@ def side_feature_join(spark: SparkSession, root: str) -> DataFrame:
 def feature_rows(spark: SparkSession, root: str) -> DataFrame:
     """The stored wide feature matrix that selection and training read."""
     return load_table(spark, root, "feature_rows")
+
+
+def elo_ratings(spark: SparkSession, root: str) -> DataFrame:
+    """Both sides' Elo ratings just before every match."""
+    return elo.elo_ratings(matches(spark, root))

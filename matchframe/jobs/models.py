@@ -10,10 +10,12 @@ from __future__ import annotations
 import os
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from matchframe.operators import matrix, validation
+from matchframe.jobs import features as feature_jobs
+from matchframe.operators import forecast, matrix, standings, validation
+from matchframe.plans import features as feature_plan
 from matchframe.plans import training
 from matchframe.session import load_table, work_path
 
@@ -155,8 +157,33 @@ def fixture_predictions(spark: SparkSession, root: str) -> DataFrame:
     fixtures' pre-match features come from the match table (each side's
     state after its latest played match) and are scored with the soft vote.
     """
-    from matchframe.jobs.features import fixture_features
-
     store_root, _ = _stored(spark, root)
-    fixtures = fixture_features(spark, root)
+    fixtures = feature_jobs.fixture_features(spark, root)
     return training.batch_predict(training.ModelStore(spark, store_root), fixtures)
+
+
+def season_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """Every league's final table of the latest season: expected points and chances of the top and last places.
+
+    Postponed matches have no new date yet.  They are taken to follow the last
+    played match one day apart, so both sides come with all their results.
+    """
+    matches = feature_jobs.matches(spark, root)
+    played = F.col("home_goals").isNotNull() & F.col("away_goals").isNotNull()
+    latest = matches.agg(F.max("season").alias("season"), F.max(F.when(played, F.col("date"))).alias("date")).first()
+    current = matches.where(F.col("season") == latest["season"])
+    waiting = current.where(~played & (F.col("date") <= latest["date"]))
+    order = Window.partitionBy("league").orderBy("date", "match_id")
+    moved = waiting.select("match_id", (F.lit(latest["date"]) + F.make_dt_interval(F.row_number().over(order))).alias("moved"))
+    dated = matches.join(moved, "match_id", "left").withColumn("date", F.coalesce("moved", "date")).drop("moved")
+
+    left = current.where(~played).select("match_id", "league")
+    rows = feature_plan.feature_matrix(dated, feature_jobs.absences(spark, root), played_only=False).join(
+        left.select("match_id"), "match_id", "left_semi")
+    store_root, _ = _stored(spark, root)
+    path = os.path.join(_folder(spark, "forecast"), "match_probabilities")
+    total = F.col("p_home") + F.col("p_draw") + F.col("p_away")
+    (training.batch_predict(training.ModelStore(spark, store_root), rows).join(left, "match_id")
+     .select("league", "match_id", "home_team", "away_team",
+             *[(F.col(p) / total).alias(p) for p in ("p_home", "p_draw", "p_away")]).write.parquet(path))
+    return forecast.season_forecast(standings.league_table(current), spark.read.parquet(path))
