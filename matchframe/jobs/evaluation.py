@@ -6,10 +6,13 @@ They read ``backtest_predictions``, ``feature_rows`` and
 
 from __future__ import annotations
 
+import os
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
-from matchframe.operators import evaluate, matrix, prepare, selection, summaries, validation, vote
-from matchframe.session import load_table
+from matchframe.operators import blend, calibration, evaluate, matrix, prepare, selection, summaries, validation, vote
+from matchframe.session import load_table, work_path
 
 
 def predictions(spark: SparkSession, root: str) -> DataFrame:
@@ -126,3 +129,20 @@ def scoring_alignment(spark: SparkSession, root: str) -> DataFrame:
     stats = prepare.moments(imputed, cols)
     return prepare.align(df, cols, stats).select("match_id", "features")
 
+
+def vote_weights_backtest(spark: SparkSession, root: str) -> DataFrame:
+    """The vote's weights learned from past folds, tested on the next one."""
+    return blend.weights_backtest(predictions(spark, root))
+
+
+def calibrated_backtest(spark: SparkSession, root: str) -> DataFrame:
+    """Calibrated probabilities; they and reliability tables before and after are written."""
+    preds = predictions(spark, root)
+    out = work_path(spark, "calibration", uuid.uuid4().hex)
+    path = os.path.join(out, "predictions")
+    calibration.calibrated(preds).write.parquet(path)
+    done = spark.read.parquet(path)
+    before = preds.join(done.select("model", "match_id"), ["model", "match_id"], "left_semi")
+    for name, df in (("before", before), ("after", done)):
+        calibration.reliability(df).write.parquet(os.path.join(out, f"reliability_{name}"))
+    return done

@@ -20,6 +20,7 @@ from matchframe.functions import parsing
 from matchframe.jobs.features import absences as absence_table
 from matchframe.jobs.features import matches as match_table
 from matchframe.operators import squad
+from matchframe.plans import crosscheck
 from matchframe.plans import ingest as plan
 from matchframe.session import load_table, utc_instant, work_path
 from matchframe.sources import aliases as alias_ops
@@ -226,3 +227,15 @@ def ingest_incremental(spark: SparkSession, root: str, season: int | None = None
     if season is None:
         season = src.pages.agg(F.max("season")).first()[0]
     return plan.ingest(spark, src, out, as_of_literal(), season=season)
+
+
+# -- checks across sources -------------------------------------------------
+
+def score_crosscheck(spark: SparkSession, root: str) -> DataFrame:
+    """Every played match across the stored table, the pages and the feed, with conflicting scores."""
+    return crosscheck.score_crosscheck(match_table(spark, root), landed(spark, root))
+
+
+def team_name_candidates(spark: SparkSession, root: str) -> DataFrame:
+    """The canonical teams that unknown names most likely mean."""
+    return crosscheck.team_name_candidates(landed(spark, root))
