@@ -16,7 +16,6 @@ from __future__ import annotations
 import math
 import re
 from collections.abc import Iterator
-from functools import lru_cache
 from html import unescape
 
 import numpy as np
@@ -63,9 +62,20 @@ _ATTRIBUTE = re.compile(r"""([^\s=/>"']+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"
 _RAW = {tag: re.compile(rf"</{tag}\b", re.I) for tag in ("script", "style", "textarea", "title")}
 
 
-@lru_cache(maxsize=10_000)
+_known: dict[tuple[str, str], tuple[int, int, bool, bool]] = {}  # what frequent tags say
+
+
 def _described(tag: str, attributes: str) -> tuple[int, int, bool, bool]:
     """Words of a tag that belong around and within articles, whether it marks one, whether it is hidden."""
+    found = _known.get((tag, attributes))
+    if found is None:
+        if len(_known) >= 10_000:
+            _known.clear()
+        found = _known[tag, attributes] = _describe(tag, attributes)
+    return found
+
+
+def _describe(tag: str, attributes: str) -> tuple[int, int, bool, bool]:
     values = {m[1].lower(): m[2] or m[3] or m[4] or "" for m in _ATTRIBUTE.finditer(attributes)}
     tokens = {tag} | {t for k in ("class", "id", "role", "aria-label", "itemprop") if values.get(k)
                       for t in re.findall(r"[a-z]+", re.sub(r"([a-z])([A-Z])", r"\1 \2", values[k]).lower())}

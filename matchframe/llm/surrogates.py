@@ -17,8 +17,8 @@ from __future__ import annotations
 import hashlib
 import ipaddress
 import re
-from collections.abc import Callable, Iterator
-from functools import lru_cache
+from collections.abc import Callable, Iterable, Iterator
+from itertools import cycle
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -56,8 +56,8 @@ NOT_PEOPLE = frozenset("""
     Journal Madam Magazine Ministry Motors News Office Party Police Post Press Report School Service Sir Society State States
     Street Team Times Today Union University
 """.split())
-EMAIL = re.compile(r"[\w.%+-]+@[\w-]+(?:\.[\w-]+)+")
-SECRET = re.compile(r"(?i)\b[\w-]*(?:token|secret|passw(?:or)?d|key)\b[\"']?\s*[:=]\s*[\"']?([\w+/=-]{12,})")
+MAIL_DOMAIN = re.compile(r"@[\w-]+(?:\.[\w-]+)+")
+SECRET = re.compile(r"(?i)(?:token|secret|passw(?:or)?d|key)\b[\"']?\s*[:=]\s*[\"']?([\w+/=-]{12,})")
 KNOWN_SECRET = re.compile(r"\b(?:AKIA[0-9A-Z]{16}|gh[opsu]_[0-9A-Za-z]{30,}|sk-[0-9A-Za-z-]{20,})\b")
 IBAN = re.compile(r"\b[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?\b")
 ADDRESS = re.compile(r"(?<![\w.])(?:\d{1,3}\.){3}\d{1,3}(?![\w]|\.\d)")
@@ -70,10 +70,40 @@ PHONE = re.compile(
     rf"|(?:\(\d{{2,5}}\)|\d{{2,5}}){_GAP}\d{{3,4}}{_GAP}?\d{{3,4}})(?!\w)")
 COUNTRY = re.compile(r"\+(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3})")
 _ANY_NUMBER = re.compile(r"\d")
+_WORD = re.compile(r"\w+")
 
 Finding = tuple[int, int, str, str]  # start, end, kind, value
 
 
+def _emails(text: str) -> Iterator[tuple[int, int]]:
+    """Mail addresses, found by their domain, so that long runs of letters are read once."""
+    end = 0
+    for m in MAIL_DOMAIN.finditer(text):
+        start = m.start()
+        while start > end and (text[start - 1].isalnum() or text[start - 1] in "_.%+-"):
+            start -= 1
+        if start < m.start():
+            end = m.end()
+            yield start, end
+
+
+def _mentions(text: str, names: set[str]) -> Iterator[tuple[int, int, str]]:
+    """All places where one of the names stands as whole words, in one pass."""
+    heads: dict[str, list[str]] = {}
+    for name in names:
+        heads.setdefault(_WORD.match(name)[0], []).append(name)
+    for m in _WORD.finditer(text) if names else ():
+        for name in heads.get(m[0], ()):
+            end = m.start() + len(name)
+            if text.startswith(name, m.start()) and not _WORD.match(text, end):
+                yield m.start(), end, name
+
+
+def same(kind: str, value: str) -> str:
+    """One form for all spellings of a value: mail addresses in lower case, account numbers without spaces."""
+    return value.lower() if kind == "email" else value.replace(" ", "") if kind == "iban" else value
+
+
 def find(text: str) -> list[Finding]:
     """Personal data in the text, in order and without overlaps."""
     found: list[Finding] = []
@@ -81,7 +111,7 @@ def find(text: str) -> list[Finding]:
     def add(kind: str, pattern: re.Pattern, group: int = 0) -> None:
         found.extend((*m.span(group), kind, m.group(group)) for m in pattern.finditer(text))
     if "@" in text:
-        add("email", EMAIL)
+        found.extend((start, end, "email", text[start:end]) for start, end in _emails(text))
     if "=" in text or ":" in text:
         add("secret", SECRET, 1)
     if _ANY_NUMBER.search(text):
@@ -105,8 +135,8 @@ def find(text: str) -> list[Finding]:
         found.append((*m.span(surname), f"surname {_script(m[surname])}", m[surname]))
         surname = m[surname]
         surnames.add(surname)
-    for name in surnames:  # later mentions by surname alone
-        found.extend((*m.span(), f"surname {_script(name)}", name) for m in re.finditer(rf"\b{re.escape(name)}\b", text))
+    # Later mentions by surname alone.
+    found.extend((start, end, f"surname {_script(name)}", name) for start, end, name in _mentions(text, surnames))
     kept, end = [], 0
     for item in sorted(found, key=lambda x: (x[0], -x[1])):
         if item[0] >= end:
@@ -148,7 +178,7 @@ def _check_digit(digits: str) -> int:
     return -sum(sum(divmod(int(c) * (2 - i % 2), 10)) for i, c in enumerate(reversed(digits))) % 10
 
 
-def _filled(text: str, digits: str) -> str:
+def _filled(text: str, digits: Iterable[str]) -> str:
     """``text`` with its digits replaced in order."""
     new = iter(digits)
     return "".join(next(new) if c.isdecimal() else c for c in text)
@@ -163,11 +193,15 @@ def _name(number: int, script: str, syllables: int = 6) -> str:
     return out
 
 
-@lru_cache(maxsize=100)
+_orders: dict[tuple[bytes, str, str], dict[str, str]] = {}
+
+
 def _dealt(key: bytes, script: str, gender: str) -> dict[str, str]:
     """Every known given name and the next one in a keyed order: no two get the same, none its own."""
-    names = sorted(GIVEN[script, gender], key=lambda n: _number(key, "given", n))
-    return dict(zip(names, names[1:] + names[:1]))
+    if (key, script, gender) not in _orders:
+        names = sorted(GIVEN[script, gender], key=lambda n: _number(key, "given", n))
+        _orders[key, script, gender] = dict(zip(names, names[1:] + names[:1]))
+    return _orders[key, script, gender]
 
 
 def surrogate(kind: str, value: str, key: bytes, attempt: int = 0) -> str:
@@ -193,8 +227,17 @@ def surrogate(kind: str, value: str, key: bytes, attempt: int = 0) -> str:
         return _name(_number(key, kind, value, attempt), kind.split()[1]).capitalize()
     if kind == "email":
         local, domain = value.split("@", 1)
-        tail = re.search(r"[\W_]*\d*$", local)[0]
-        return f"{_name(_number(key, kind, value.lower(), attempt), 'latin')}{_filled(tail, str(_number(key, value)).zfill(40))}@{domain}"
+        start = len(local)
+        while start and local[start - 1].isdecimal():
+            start -= 1
+        while start and not local[start - 1].isalnum():
+            start -= 1
+        value = same(kind, value)
+        tail = _filled(local[start:], cycle(str(_number(key, value)).zfill(40)))
+        return f"{_name(_number(key, kind, value, attempt), 'latin')}{tail}@{domain}"
+    if kind == "iban" and " " in value:
+        new = iter(surrogate(kind, same(kind, value), key, attempt))
+        return "".join(c if c == " " else next(new) for c in value)
     # Secrets and account numbers keep the class of every character.
     stream, out = _number(key, kind, value, attempt) | 1 << 130, []
     hexadecimal = re.fullmatch(r"[0-9a-f]+|[0-9A-F]+", value)
@@ -219,7 +262,7 @@ def replace(text: str, key: bytes, redrawn: dict[tuple[str, str], int]) -> tuple
     """The text with surrogates, and how many values were replaced."""
     found, out, end = find(text), [], 0
     for start, stop, kind, value in found:
-        out += text[end:start], surrogate(kind, value, key, redrawn.get((kind, value), 0))
+        out += text[end:start], surrogate(kind, value, key, redrawn.get((kind, same(kind, value)), 0))
         end = stop
     return "".join([*out, text[end:]]), len(found)
 
@@ -234,7 +277,7 @@ def _batches(make: Callable[[pa.RecordBatch], pa.RecordBatch]):
 def _redrawn(docs: DataFrame, key: bytes) -> dict[tuple[str, str], int]:
     """Attempts of the values whose first surrogate another value has, or is itself a value."""
     def values(batch: pa.RecordBatch) -> pa.RecordBatch:
-        found = {(k, v) for t in batch.column("text").to_pylist() if t for _, _, k, v in find(t)
+        found = {(k, same(k, v)) for t in batch.column("text").to_pylist() if t for _, _, k, v in find(t)
                  if k in DRAWN and not (k.startswith("given") and v in _GENDER)}
         return pa.RecordBatch.from_arrays([pa.array([x[i] for x in found], pa.string()) for i in (0, 1)], ["kind", "value"])
 

@@ -1,5 +1,6 @@
 import random
 import re
+import time
 
 from matchframe.llm import surrogates as sg
 
@@ -83,3 +84,21 @@ def test_collisions_are_drawn_again(spark, monkeypatch):
     assert len({got[i].text for i in range(len(names))}) == len(names)
     assert got[None].text is None and got[0].value == "x" and got[0].n_replaced == 1
     assert sg.replace_personal_data(docs.limit(0), "key").count() == 0
+
+
+def test_spellings_of_one_value_share_a_surrogate(spark):
+    # Made-up addresses and account numbers.
+    texts = ["Jo.Smith7@x.org", "jo.smith7@x.org", "DE89 3704 0044 0532 0130 00", "DE89370400440532013000", "a@b.org+c@d.org"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
+    a, b, c, d, e = [r.text for r in sg.replace_personal_data(docs, "k").orderBy("doc_id").collect()]
+    assert a == b != texts[1]
+    assert c.replace(" ", "") == d != texts[3] and c.count(" ") == 5
+    assert not {"a@b.org", "c@d.org"} & set(re.split(r"(?<=org)\+", e))
+
+
+def test_long_texts_take_linear_time():
+    names = " ".join(f"said Mr Smith{chr(97 + i % 26)}{chr(97 + i // 26 % 26)}{chr(97 + i // 676)}." for i in range(12_000))
+    for text in ("a" * 1_000_000 + " jo@x.org", "x: " + "a-" * 500_000, "-" * 500_000 + "1@x.org", "@" * 300_000, names):
+        start = time.perf_counter()
+        sg.replace(text, KEY, {})
+        assert time.perf_counter() - start < 20
