@@ -47,8 +47,15 @@ def fold_metrics(spark: SparkSession, root: str) -> DataFrame:
     return evaluate.fold_metrics(predictions(spark, root))
 
 
+def _written(spark: SparkSession, df: DataFrame, name: str) -> None:
+    df.write.parquet(work_path(spark, name, uuid.uuid4().hex))
+
+
 def model_comparison(spark: SparkSession, root: str) -> DataFrame:
-    return evaluate.model_comparison(predictions(spark, root))
+    """Models side by side; the metrics of every model and fold are written beside it."""
+    preds = predictions(spark, root)
+    _written(spark, evaluate.fold_metrics(preds), "fold_metrics")
+    return evaluate.model_comparison(preds)
 
 
 def soft_vote(spark: SparkSession, root: str) -> DataFrame:
@@ -68,7 +75,11 @@ def leakage_drop(spark: SparkSession, root: str) -> DataFrame:
 
 
 def dead_column_prune(spark: SparkSession, root: str) -> DataFrame:
-    return matrix.dead_columns(feature_rows(spark, root))
+    """Which columns are dropped; the matrix without them is written."""
+    df = feature_rows(spark, root)
+    report = matrix.dead_columns(df).cache()
+    _written(spark, matrix.prune_dead_columns(df, report), "pruned_matrix")
+    return report
 
 
 def target_distribution(spark: SparkSession, root: str) -> DataFrame:

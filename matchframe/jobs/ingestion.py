@@ -10,12 +10,13 @@ they wrote, read back.
 from __future__ import annotations
 
 import datetime as dt
+import os
 import uuid
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from matchframe import schemas
 from matchframe.functions import parsing
 from matchframe.jobs.features import absences as absence_table
 from matchframe.jobs.features import matches as match_table
@@ -37,6 +38,16 @@ def landed(spark: SparkSession, root: str) -> plan.Landed:
         aliases=load_table(spark, root, "team_aliases"))
 
 
+def available(spark: SparkSession, root: str) -> plan.Landed:
+    """As ``landed``, but a table that is missing or unreadable counts as empty and is noted as failed."""
+    failed: dict[str, str] = {}
+    tables = [plan.tried(lambda name=name: load_table(spark, root, name), spark.createDataFrame([], schema), source, failed)
+              for source, name, schema in (("pages", "results_pages", schemas.RESULTS_PAGES),
+                                           ("feed", "feed_payloads", schemas.FEED_PAYLOADS),
+                                           ("aliases", "team_aliases", schemas.TEAM_ALIASES))]
+    return plan.Landed(*tables, failed)
+
+
 def _records(spark: SparkSession, root: str) -> DataFrame:
     return pages.html_fixture_rows(load_table(spark, root, "results_pages"))
 
@@ -109,7 +120,13 @@ def _payloads(spark: SparkSession, root: str) -> DataFrame:
 
 
 def api_envelope_rows(spark: SparkSession, root: str) -> DataFrame:
-    return feed.envelope_rows(_payloads(spark, root))
+    """The elements of all good payloads; the rejected payloads are written with their reasons."""
+    out = _run_folder(spark, "envelopes")
+    envelopes = feed.parse_envelopes(_payloads(spark, root))
+    sinks.write_snapshot(envelopes, os.path.join(out, "parsed"))
+    parsed = sinks.read_snapshot(spark, os.path.join(out, "parsed"))
+    sinks.write_snapshot(feed.rejects(parsed), os.path.join(out, "rejects"))
+    return feed.envelope_rows(parsed)
 
 
 def ingest_rejects(spark: SparkSession, root: str) -> DataFrame:
@@ -176,9 +193,8 @@ def upcoming_fixtures(spark: SparkSession, root: str, as_of: dt.datetime = DEFAU
 # -- merge and sinks -------------------------------------------------------
 
 def source_merge(spark: SparkSession, root: str) -> DataFrame:
-    src = landed(spark, root)
-    records = pages.html_fixture_rows(src.pages).persist(StorageLevel.MEMORY_AND_DISK)
-    parsed = plan.parsed_sources(src, records)
+    src, extracted = plan.parsed_once(landed(spark, root), _run_folder(spark, "merge"))
+    parsed = plan.parsed_sources(src, extracted.where("record is not null"))
     return plan.source_merge(parsed["html"], parsed["xg"])
 
 
@@ -216,7 +232,7 @@ def season_refresh(spark: SparkSession, root: str, season: int | None = None) ->
 
 def ingest_full(spark: SparkSession, root: str) -> DataFrame:
     out = _run_folder(spark, "ingest")
-    return plan.ingest(spark, landed(spark, root), out, as_of_literal())
+    return plan.ingest(spark, available(spark, root), out, as_of_literal())
 
 
 def ingest_incremental(spark: SparkSession, root: str, season: int | None = None) -> DataFrame:

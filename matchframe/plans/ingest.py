@@ -2,15 +2,18 @@
 
 The full run parses every season; the incremental run parses one season
 and replaces only that season's partitions.  A bad source never stops the
-run: invalid or error payloads and pages without a schedule table land in
-a rejects table with a reason.
+run: invalid or error payloads, pages without a schedule table and sources
+that can't be read at all land in a rejects table with a reason.  Every page
+and every payload is parsed once.
 """
 
 from __future__ import annotations
 
 import os
-from dataclasses import dataclass
+from collections.abc import Callable
+from dataclasses import dataclass, field
 
+from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -59,6 +62,16 @@ class Landed:
     pages: DataFrame
     payloads: DataFrame
     aliases: DataFrame
+    failed: dict[str, str] = field(default_factory=dict)  # sources that can't be read, with the reason
+
+
+def tried(read: Callable[[], DataFrame], empty: DataFrame, source: str, failed: dict[str, str]) -> DataFrame:
+    """What ``read`` gives; if it fails, ``empty``, and the reason goes to ``failed``."""
+    try:
+        return read()
+    except PySparkException as error:
+        failed[source] = error.getCondition() or type(error).__name__
+        return empty
 
 
 def parsed_sources(landed: Landed, records: DataFrame | None = None) -> dict[str, DataFrame]:
@@ -75,12 +88,22 @@ def parsed_sources(landed: Landed, records: DataFrame | None = None) -> dict[str
     return {"records": records, "html": results, "fixtures": fixtures, "xg": xg}
 
 
-def all_rejects(landed: Landed) -> DataFrame:
-    """(source, record_id, league, season, reason) of every page and payload that cannot be used."""
+def all_rejects(landed: Landed, extracted: DataFrame | None = None) -> DataFrame:
+    """(source, record_id, league, season, reason) of every page and payload that cannot be used.
+
+    A source that failed as a whole has one row without a record.
+    """
+    if extracted is None:
+        extracted = pages.extracted(landed.pages)
     bad = feed.rejects(landed.payloads).select(
         F.lit("feed").alias("source"), F.col("payload_id").alias("record_id"), "league", "season", "reason")
-    return bad.unionAll(pages.pages_without_table(landed.pages).select(
+    bad = bad.unionAll(extracted.where("record is null").select(
         F.lit("pages"), "page_id", "league", "season", F.lit("no_table")))
+    for source, reason in landed.failed.items():
+        none = F.lit(None)
+        bad = bad.unionAll(bad.sparkSession.range(1).select(
+            F.lit(source), none.cast("long"), none.cast("string"), none.cast("int"), F.lit(reason)))
+    return bad
 
 
 def current_absences(landed: Landed, season: int | None = None) -> DataFrame:
@@ -116,6 +139,24 @@ def season_union(batches: list[DataFrame], seasons: list[int]) -> DataFrame:
     return out
 
 
+def parsed_once(landed: Landed, out: str, suffix: str = "") -> tuple[Landed, DataFrame]:
+    """Write the pages' records and the payloads' parsed envelopes, so that every later step reads them back.
+
+    A source that fails on the way counts as empty.
+    """
+    spark, failed = landed.pages.sparkSession, dict(landed.failed)
+
+    def written(df: DataFrame, name: str, source: str) -> DataFrame:
+        def run() -> DataFrame:
+            path = os.path.join(out, f"{name}{suffix}")
+            df.write.mode("overwrite").parquet(path)
+            return sinks.read_snapshot(spark, path)
+        return tried(run, spark.createDataFrame([], df.schema), source, failed)
+    extracted = written(pages.extracted(landed.pages), "_page_records", "pages")
+    envelopes = written(feed.parse_envelopes(landed.payloads), "_envelopes", "feed")
+    return Landed(landed.pages, envelopes, landed.aliases, failed), extracted
+
+
 def ingest(spark: SparkSession, landed: Landed, out: str, as_of: Column,
            season: int | None = None, upcoming: int = 10) -> DataFrame:
     """Parse, merge and write every output under ``out``.
@@ -127,12 +168,9 @@ def ingest(spark: SparkSession, landed: Landed, out: str, as_of: Column,
     """
     if season is not None:
         landed = Landed(landed.pages.filter(F.col("season") == season),
-                        landed.payloads.filter(F.col("season") == season), landed.aliases)
-    # Page extraction runs once: its records are written with the run's
-    # outputs and every later step reads them back.
-    records_path = os.path.join(out, "_page_records" if season is None else f"_page_records_{season}")
-    pages.html_fixture_rows(landed.pages).write.mode("overwrite").parquet(records_path)
-    records = sinks.read_snapshot(spark, records_path)
+                        landed.payloads.filter(F.col("season") == season), landed.aliases, landed.failed)
+    landed, extracted = parsed_once(landed, out, "" if season is None else f"_{season}")
+    records = extracted.where("record is not null")
     src = parsed_sources(landed, records)
     matches_path = os.path.join(out, "matches")
     # A refresh without page results leaves the stored season as it is.
@@ -152,7 +190,7 @@ def ingest(spark: SparkSession, landed: Landed, out: str, as_of: Column,
                          os.path.join(out, "standings"))
     sinks.write_snapshot(feed.upcoming_fixtures(src["fixtures"], as_of, upcoming),
                          os.path.join(out, "upcoming"))
-    sinks.write_snapshot(all_rejects(landed), os.path.join(out, "rejects"))
+    sinks.write_snapshot(all_rejects(landed, extracted), os.path.join(out, "rejects"))
     sinks.write_snapshot(unmapped_names(landed, src["records"]),
                          os.path.join(out, "unmapped_names"))
     return sinks.read_seasons(spark, matches_path).select(*MATCH_COLUMNS)

@@ -36,7 +36,9 @@ PAYLOAD_KEYS = ("payload_id", "endpoint", "league", "season", "fixture_id", "fet
 
 
 def parse_envelopes(payloads: DataFrame) -> DataFrame:
-    """Payloads with ``good`` and ``reason`` flags and the raw response."""
+    """Payloads with the raw response and the reason why one can't be used; parsed payloads stay as they are."""
+    if "reason" in payloads.columns:
+        return payloads
     env = F.from_json(F.col("body"), ENVELOPE, {"columnNameOfCorruptRecord": "_corrupt_record"})
     df = payloads.withColumn("__env", env)
     # The parsers stop after the first JSON value, so a body with more text

@@ -137,8 +137,10 @@ def schedule_table(html: str | None):
 def schedule_records(html: str | None) -> list[tuple[int, dict[str, str]]]:
     """(row_no, record) of the kept rows of a page's schedule table."""
     table = schedule_table(html)
-    if table is None:
-        return []
+    return _kept_rows(table) if table else []
+
+
+def _kept_rows(table) -> list[tuple[int, dict[str, str]]]:
     out = []
     for row_no, (classes, cells) in enumerate(table.rows):
         if any(skip in c for c in classes for skip in SKIP_ROW_CLASSES):
@@ -158,7 +160,9 @@ def _extract(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         ids, seasons, leagues, fetched, rows, records = [], [], [], [], [], []
         for page_id, season, league, fetched_at, html in zip(
                 batch["page_id"], batch["season"], batch["league"], batch["fetched_at"], batch["html"]):
-            for row_no, record in schedule_records(html):
+            # A page without a complete schedule table gives one row without a record.
+            table = schedule_table(html)
+            for row_no, record in _kept_rows(table) if table else [(None, None)]:
                 ids.append(page_id)
                 seasons.append(season)
                 leagues.append(league)
@@ -170,23 +174,11 @@ def _extract(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             "season": pd.Series(seasons, dtype="Int32"),
             "league": pd.Series(leagues, dtype="object"),
             "fetched_at": pd.Series(fetched, dtype="datetime64[us]"),
-            "row_no": pd.Series(rows, dtype="int32"),
+            "row_no": pd.Series(rows, dtype="Int32"),
             "record": pd.Series(records, dtype="object"),
         })
 
 
-def _without_table(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for batch in batches:
-        yield batch.loc[[schedule_table(html) is None for html in batch["html"]], ["page_id", "league", "season"]]
-
-
-def pages_without_table(pages: DataFrame) -> DataFrame:
-    """(page_id, league, season) of the pages that have no complete schedule table."""
-    cloudpickle.register_pickle_by_value(sys.modules[__name__])
-    return spread(pages).select("page_id", "league", "season", "html").mapInPandas(
-        _without_table, "page_id bigint, league string, season int")
-
-
 # Pages can be several MB each; Arrow batches of this many pages keep a
 # Python worker's memory bounded whatever the session default is.
 PAGES_PER_BATCH = 64
@@ -200,7 +192,12 @@ def _bound_batches(spark) -> None:
 
 
 def html_fixture_rows(pages: DataFrame) -> DataFrame:
-    """Pages -> (page_id, season, league, fetched_at, row_no, record).
+    """Pages -> (page_id, season, league, fetched_at, row_no, record)."""
+    return extracted(pages).where("record is not null")
+
+
+def extracted(pages: DataFrame) -> DataFrame:
+    """The pages' records, and a row without a record for each page that has no complete schedule table.
 
     Pages are independent, so extraction is a per-partition step that
     scales with the number of executors.  A pages table that scans into

@@ -56,9 +56,10 @@ def read_snapshot(spark: SparkSession, path: str, fmt: str = "parquet", schema=N
 
 
 def raw_season_sink(sources: dict[str, DataFrame], root: str) -> None:
-    """Write each parsed source to ``root/<source>``, partitioned by season."""
+    """Write each parsed source to ``root/<source>``, partitioned by season, in place of what is there."""
     for name, df in sources.items():
-        write_seasons(df, os.path.join(root, name))
+        (df.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("season")
+         .parquet(os.path.join(root, name)))
 
 
 def read_raw_sources(spark: SparkSession, root: str, names) -> DataFrame:

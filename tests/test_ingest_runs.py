@@ -62,6 +62,23 @@ def test_bad_records_are_listed_and_stop_nothing(spark, scratch_dir):
                    ("feed", 3): "invalid_json", ("feed", 4): "invalid_json", ("feed", 5): "invalid_json"}
 
 
+def test_missing_source_is_noted_and_stops_nothing(spark, sf0001, scratch_dir):
+    names = ("results_pages", "feed_payloads", "team_aliases")
+    for missing, source in (("feed_payloads", "feed"), ("results_pages", "pages")):
+        root, out = f"{scratch_dir}/without-{missing}", f"{scratch_dir}/out-{missing}"
+        for name in names:
+            if name != missing:
+                spark.read.parquet(f"{sf0001}/{name}.parquet").write.parquet(f"{root}/{name}.parquet")
+        src = ingestion.available(spark, root)
+        rows = plan.ingest(spark, src, out, ingestion.as_of_literal())
+        assert rows.count() > 0
+        rejects = spark.read.parquet(f"{out}/rejects").collect()
+        assert [(r.source, r.reason) for r in rejects if r.record_id is None] == [(source, "PATH_NOT_FOUND")]
+        assert {r.source for r in rejects} == {"pages", "feed"}
+        standings = spark.read.parquet(f"{out}/standings").count()
+        assert (standings > 0) == (source == "pages")
+
+
 def test_default_instant_ignores_the_machine_zone(spark):
     spark.conf.set("spark.sql.session.timeZone", "America/New_York")
     try:
