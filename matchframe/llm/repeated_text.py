@@ -18,6 +18,12 @@ excerpt length whatever the document length.
    common prefix of neighbours in that order (a positional Burrows-Wheeler
    transform).  The columns lie in a file that the rounds read in sequence
    once they outgrow a buffer.
+
+A frequent phrase gives one anchor to excerpts of very many documents.  Equal
+windows share more than the anchor, though: those that start within a narrow
+range of distances before it have all bytes between in common.  Groups of more
+than ``GROUP`` excerpts are split by these bytes, range by range, until they
+are small or equal as a whole.
 """
 
 from __future__ import annotations
@@ -40,6 +46,8 @@ PIECE = 1 << 20      # bytes hashed at once
 POSITION_BITS = 22   # positions within a piece and its overlap
 PAD = 0xFF           # never a byte of UTF-8
 IN_MEMORY = 64 << 20
+GROUP = 20_000       # excerpts compared at once
+RANGES = 8           # ranges of distances that a larger group is split into
 
 ANCHORS = "doc_id long, text_key long, anchor long, region long, first long, last long, at long"
 EXCERPTS = "doc_id long, text_key long, anchor long, first long, at long, copies long, excerpt binary"
@@ -191,10 +199,24 @@ def _rounds(columns: np.ndarray, excerpts: list[bytes], lead: np.ndarray, left:
 
 
 def _search_excerpts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    held = [b for b in batches if len(b)]
-    if not held:
-        return
-    table = pa.Table.from_batches(held).combine_chunks()
+    """Search excerpts that come sorted by anchor, a few whole groups at a time."""
+    held, rows = [], 0
+    for batch in batches:
+        if not len(batch):
+            continue
+        anchors = np.asarray(batch.column("anchor"))
+        start = int(np.searchsorted(anchors, anchors[-1]))  # of the last group, which may go on
+        if rows + start >= GROUP and (start or anchors[0] != held[-1].column("anchor")[-1].as_py()):
+            yield _search_groups(held + [batch.slice(0, start)])
+            held, rows, batch = [], 0, batch.slice(start)
+        held.append(batch)
+        rows += len(batch)
+    if held:
+        yield _search_groups(held)
+
+
+def _search_groups(batches: list[pa.RecordBatch]) -> pa.RecordBatch:
+    table = pa.Table.from_batches(batches).combine_chunks()
     first, at = (np.asarray(table.column(x).combine_chunks()) for x in ("first", "at"))
     found = repeated_windows(table.column("excerpt").to_pylist(), at - first)
     # Excerpts that stand for several equal regions are settled already.
@@ -204,8 +226,8 @@ def _search_excerpts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
     _, end = np.nonzero(edges == -1)
     origin = at[row] - (WINDOW - GRAM)
     ids, keys = (table.column(x).combine_chunks().take(pa.array(row)) for x in ("doc_id", "text_key"))
-    yield pa.RecordBatch.from_arrays([ids, keys, pa.array(origin + begin), pa.array(origin + end - 1)],
-                                     ["doc_id", "text_key", "first", "last"])
+    return pa.RecordBatch.from_arrays([ids, keys, pa.array(origin + begin), pa.array(origin + end - 1)],
+                                      ["doc_id", "text_key", "first", "last"])
 
 
 def _finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -246,6 +268,65 @@ def _keyed(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_key"), "text")
 
 
+def _excerpts(keyed: DataFrame, kinds: DataFrame) -> DataFrame:
+    """The bytes of one region of each kind."""
+    wanted = (kinds.select("one.*", "anchor", "copies").groupBy("doc_id", "text_key")
+              .agg(F.collect_list(F.struct("anchor", "first", "last", "at", "copies")).alias("wanted")))
+    texts = keyed.join(wanted.withColumnsRenamed({"doc_id": "id", "text_key": "key"}),
+                       F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("text_key") == F.col("key")))
+    # Rows that repeat as a whole give their excerpt once.
+    return texts.select("doc_id", "text_key", "text", "wanted").mapInArrow(_cut_excerpts, EXCERPTS)
+
+
+def _search(excerpts: DataFrame) -> DataFrame:
+    return excerpts.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(_search_excerpts, SPANS)
+
+
+def _narrowed(excerpts: DataFrame) -> DataFrame:
+    """Every excerpt once per range of distances from window start to anchor, cut to the windows of that range.
+
+    ``near`` and ``far`` bound the distances so far.  The new anchor hashes all
+    bytes that the windows of a range have in common.
+    """
+    first, at, near, far, low, high, begin, end = (
+        F.col(x) for x in ("first", "at", "near", "far", "low", "high", "begin", "end"))
+
+    def cut(start, length):
+        return F.col("excerpt").substr((start - first + 1).cast("int"), length.cast("int"))
+    step = F.ceil((far - near + 1) / RANGES)
+    return (
+        excerpts.withColumn("low", F.explode(F.sequence(near, far, step)))
+        .withColumn("high", F.least(low + step - 1, far))
+        .withColumn("begin", F.greatest(first, at - high))
+        .withColumn("end", F.least(first + F.length("excerpt") - WINDOW, at - low))
+        .where(begin <= end)
+        .select("doc_id", "text_key", F.xxhash64("anchor", "low", cut(at - low, WINDOW - high + low)).alias("anchor"),
+                begin.alias("first"), end.alias("last"), "at", low.alias("near"), high.alias("far"),
+                cut(begin, end - begin + WINDOW).alias("excerpt"))
+        .withColumn("region", F.xxhash64("excerpt"))
+    )
+
+
+def _search_large(excerpts: DataFrame) -> DataFrame:
+    """Repeats among excerpts whose groups are too large for one task."""
+    left = excerpts.withColumns({"near": F.lit(0).cast("long"), "far": F.lit(WINDOW - GRAM).cast("long")})
+    spans = None
+    while True:
+        parts = stored(_narrowed(left), "parts")
+        kinds = stored(parts.groupBy("anchor", "region").agg(
+            F.count("*").alias("copies"),
+            F.min(F.struct("doc_id", "text_key", "first", "at", "near", "far", "excerpt")).alias("one")), "kinds")
+        groups = stored(kinds.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1"), "groups")
+        kinds_left = kinds.select("anchor", "copies", "one.*").join(groups, "anchor")
+        found = parts.join(kinds.where("copies > 1").select("anchor", "region"), ["anchor", "region"], "left_semi").select(
+            "doc_id", "text_key", "first", "last").unionAll(_search(kinds_left.where(F.col("n") <= GROUP)))
+        spans = spans.unionAll(found) if spans else found
+        # Ends at single distances at the latest: their windows are equal or have different anchors.
+        if groups.where(F.col("n") > GROUP).isEmpty():
+            return spans
+        left = kinds_left.where(F.col("n") > GROUP)
+
+
 def repeated_spans(docs: DataFrame) -> DataFrame:
     """(doc_id, text_key, first, last): windows that start elsewhere too.
 
@@ -265,17 +346,14 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     mixed = candidates.where("mixed")
     kinds = stored(mixed.groupBy("anchor", "region").agg(
         F.count("*").alias("copies"), F.min(F.struct("doc_id", "text_key", "first", "last", "at")).alias("one")), "kinds")
-    whole = candidates.where("not mixed").select("doc_id", "text_key", "first", "last").unionAll(
+    spans = candidates.where("not mixed").select("doc_id", "text_key", "first", "last").unionAll(
         mixed.join(kinds.where("copies > 1").select("anchor", "region"), ["anchor", "region"], "left_semi")
         .select("doc_id", "text_key", "first", "last"))
-    wanted = (kinds.select("one.*", "anchor", "copies").groupBy("doc_id", "text_key")
-              .agg(F.collect_list(F.struct("anchor", "first", "last", "at", "copies")).alias("wanted")))
-    texts = keyed.join(wanted.withColumnsRenamed({"doc_id": "id", "text_key": "key"}),
-                       F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("text_key") == F.col("key")))
-    # Rows that repeat as a whole give their excerpt once.
-    excerpts = texts.select("doc_id", "text_key", "text", "wanted").mapInArrow(_cut_excerpts, EXCERPTS)
-    partial = excerpts.repartition("anchor").mapInArrow(_search_excerpts, SPANS)
-    return whole.unionAll(partial)
+    large = stored(kinds.groupBy("anchor").agg(F.count("*").alias("n")).where(F.col("n") > GROUP).select("anchor"), "large")
+    if large.isEmpty():
+        return spans.unionAll(_search(_excerpts(keyed, kinds)))
+    return (spans.unionAll(_search(_excerpts(keyed, kinds.join(large, "anchor", "left_anti"))))
+            .unionAll(_search_large(_excerpts(keyed, kinds.join(large, "anchor", "left_semi")))))
 
 
 def remove_repeated_text(docs: DataFrame) -> DataFrame:

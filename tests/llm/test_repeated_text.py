@@ -61,6 +61,19 @@ def test_near_copies_share_no_partial_anchor_errors(spark):
     assert run(spark, texts) == brute(texts)
 
 
+def test_frequent_phrases_are_split_into_small_groups(spark, monkeypatch):
+    # Phrases of several lengths between random words, made up for the test.
+    monkeypatch.setattr(rt, "GROUP", 4)
+    r = random.Random(3)
+
+    def words(n):
+        return "".join(r.choices("abcdefg hij", k=n))
+    phrases = [words(n) for n in (120, 260, 399, 401, 430, 900)]
+    texts = [words(r.randint(0, 500)) + phrases[i % 6] + words(r.randint(0, 500)) for i in range(90)]
+    texts += [words(200) + phrases[1] + "the same end " * 12 + words(90) for _ in range(9)] + texts[:3]
+    assert run(spark, texts) == brute(texts)
+
+
 def test_pieces_of_a_very_long_text(spark, monkeypatch):
     r = random.Random(2)
     text = "".join(r.choices("abcdefgh ", k=1_300_000))
