@@ -11,7 +11,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from matchframe.operators import blend, calibration, evaluate, matrix, prepare, selection, summaries, validation, vote
+from matchframe.operators import blend, calibration, drift, evaluate, matrix, prepare, selection, summaries, validation, vote
 from matchframe.session import load_table, work_path
 
 
@@ -157,3 +157,9 @@ def calibrated_backtest(spark: SparkSession, root: str) -> DataFrame:
     for name, df in (("before", before), ("after", done)):
         calibration.reliability(df).write.parquet(os.path.join(out, f"reliability_{name}"))
     return done
+
+
+def feature_drift(spark: SparkSession, root: str) -> DataFrame:
+    """How far each model input and the outcomes of a season lie from all earlier seasons."""
+    rows = feature_rows(spark, root)
+    return drift.feature_drift(rows, [*matrix.training_columns(rows), "target"])

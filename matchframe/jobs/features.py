@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from matchframe import schemas
 from matchframe.functions import calendar
-from matchframe.operators import elo, form, h2h, reshape, squad, summaries
+from matchframe.operators import elo, form, h2h, luck, reshape, squad, summaries
 from matchframe.plans import features as plan
 from matchframe.session import load_table, work_path
 from matchframe.sources import matches as src
@@ -215,3 +215,8 @@ def feature_rows(spark: SparkSession, root: str) -> DataFrame:
 def elo_ratings(spark: SparkSession, root: str) -> DataFrame:
     """Both sides' Elo ratings just before every match."""
     return elo.elo_ratings(matches(spark, root))
+
+
+def expected_points(spark: SparkSession, root: str) -> DataFrame:
+    """Each team's points in a season beside those that its expected goals would have earned."""
+    return luck.expected_points(matches(spark, root))

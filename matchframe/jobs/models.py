@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from matchframe.jobs import features as feature_jobs
 from matchframe.operators import forecast, matrix, standings, validation
 from matchframe.plans import features as feature_plan
-from matchframe.plans import training
+from matchframe.plans import training, tuning
 from matchframe.session import load_table, work_path
 
 # Seasons before this one train the single-split models; this one is scored.
@@ -113,6 +113,23 @@ def train_and_evaluate(spark: SparkSession, root: str) -> DataFrame:
     return metrics
 
 
+def tune_models(spark: SparkSession, root: str) -> DataFrame:
+    """Settings of the three models compared on five folds; the best of each is refitted on all rows and stored.
+
+    The validation predictions of every setting are written beside the models.
+    """
+    out = _folder(spark, "tuning")
+    df, features = _training_input(spark, root)
+    plan = validation.FoldPlan(n=df.count(), n_splits=5)
+    preds = tuning.setting_predictions(df, features, plan, os.path.join(out, "predictions"), parallelism=FIT_PARALLELISM)
+    path = os.path.join(out, "comparison")
+    tuning.compare_settings(preds).write.parquet(path)
+    comparison = spark.read.parquet(path)
+    training.refit_and_store(spark, df, features, os.path.join(out, "models"),
+                             tuning.chosen_settings(comparison), n_folds=plan.folds)
+    return comparison
+
+
 def _stored(spark: SparkSession, root: str) -> tuple[str, DataFrame]:
     df, features = _training_input(spark, root)
     store = os.path.join(_folder(spark, "models"), "store")

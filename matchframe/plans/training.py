@@ -17,6 +17,7 @@ from collections.abc import Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -88,6 +89,37 @@ def _fit_and_score(name, train, score, features, settings) -> DataFrame:
     return model.predict(score)
 
 
+class FoldRows:
+    """Training and validation rows of walk-forward folds, prepared with each fold's own statistics.
+
+    Positions are computed once and cached; a fold's rows are then a range
+    filter on the position, with no join against the membership table.
+    """
+
+    def __init__(self, data: DataFrame, features: Sequence[str], plan: validation.FoldPlan):
+        self.features = list(features)
+        self.indexed = _sized(validation.chronological_index(data.select(*ID_COLUMNS, *features)), plan.n) \
+            .persist(StorageLevel.MEMORY_AND_DISK)
+        assigned = validation.assign_folds(self.indexed.select("match_id", "idx"), plan)
+        self.stats = fold_statistics(assigned, data, features)
+        self.bounds = {b[0]: b[2:] for b in plan.bounds()}
+
+    def training(self, fold: int) -> DataFrame:
+        return apply_statistics(self.indexed.filter(F.col("idx") < self.bounds[fold][0]), self.features, self.stats[fold])
+
+    def all_training(self) -> DataFrame:
+        """The training rows of every fold, with its number in ``fold``."""
+        return reduce(DataFrame.unionAll, [self.training(f).withColumn("fold", F.lit(f)) for f in self.bounds])
+
+    def predictions(self, fold: int, model: models.FittedModel) -> DataFrame:
+        """The fold's validation rows scored by ``model``."""
+        _, start, end = self.bounds[fold]
+        rows = self.indexed.filter((F.col("idx") >= start) & (F.col("idx") < end))
+        return model.predict(apply_statistics(rows, self.features, self.stats[fold])).select(
+            F.lit(model.name).alias("model"), F.lit(fold).cast("int").alias("fold"), "match_id",
+            F.col("target").cast("int").alias("y_true"), "y_pred", "p0", "p1", "p2")
+
+
 def walk_forward(data: DataFrame, features: Sequence[str], plan: validation.FoldPlan,
                  model_names: Sequence[str] = models.MODEL_NAMES,
                  settings: models.ModelSettings | None = None,
@@ -99,45 +131,22 @@ def walk_forward(data: DataFrame, features: Sequence[str], plan: validation.Fold
     released and the written table is returned.
     """
     settings = settings or models.ModelSettings()
-    from pyspark import StorageLevel
-
-    # Positions are computed once; a fold's rows are then a range filter on
-    # the position, with no join against the membership table.
-    indexed = _sized(validation.chronological_index(data.select(*ID_COLUMNS, *features)), plan.n) \
-        .persist(StorageLevel.MEMORY_AND_DISK)
-    assigned = validation.assign_folds(indexed.select("match_id", "idx"), plan)
-    stats = fold_statistics(assigned, data, features)
-    bounds = {b[0]: b[2:] for b in plan.bounds()}
-    idx = F.col("idx")
-
-    def train_rows(fold: int) -> DataFrame:
-        return apply_statistics(indexed.filter(idx < bounds[fold][0]), features, stats[fold])
-
-    def scored(name: str, fold: int, model: models.FittedModel) -> DataFrame:
-        _, val_start, val_end = bounds[fold]
-        val = apply_statistics(indexed.filter((idx >= val_start) & (idx < val_end)), features, stats[fold])
-        return model.predict(val).select(
-            F.lit(name).alias("model"), F.lit(fold).cast("int").alias("fold"), "match_id",
-            F.col("target").cast("int").alias("y_true"), "y_pred", "p0", "p1", "p2")
+    rows = FoldRows(data, features, plan)
 
-    def task(name: str, folds: Sequence[int]) -> list[DataFrame]:
+    def task(name: str, fold: int | None) -> list[DataFrame]:
         if name == "boosted":
-            rows = reduce(DataFrame.unionAll, [train_rows(f).withColumn("fold", F.lit(f)) for f in folds])
-            fitted = models.boosted_models(rows, features, settings.boosted, "fold")
-            return [scored(name, f, fitted[f]) for f in folds]
-        return [scored(name, f, models.fit(name, prepare.class_weights(train_rows(f)), features, settings)) for f in folds]
+            fitted = models.boosted_models(rows.all_training(), features, settings.boosted, "fold")
+            return [rows.predictions(f, fitted[f]) for f in rows.bounds]
+        train = prepare.class_weights(rows.training(fold))
+        return [rows.predictions(fold, models.fit(name, train, features, settings))]
 
-    jobs = [(name, folds) for name in model_names
-            for folds in ([list(bounds)] if name == "boosted" else [[f] for f in bounds])]
+    jobs = [(name, fold) for name in model_names for fold in ([None] if name == "boosted" else rows.bounds)]
     with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-        parts = [part for found in pool.map(lambda j: task(*j), jobs) for part in found]
-    preds = parts[0]
-    for p in parts[1:]:
-        preds = preds.unionByName(p)
+        preds = reduce(DataFrame.unionByName, [part for found in pool.map(lambda j: task(*j), jobs) for part in found])
     if out is None:
         return preds
     preds.write.mode("overwrite").parquet(out)
-    indexed.unpersist()
+    rows.indexed.unpersist()
     return data.sparkSession.read.parquet(out)
 
 

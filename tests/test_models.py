@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from matchframe.operators import models, validation
-from matchframe.plans import training
+from matchframe.plans import training, tuning
 
 FAST = models.ModelSettings(
     boosted=models.BoostedParams(rounds=8, depth=3, rate=0.3, l1=0.1, l2=1.0),
@@ -68,3 +68,22 @@ def test_selectors_find_the_planted_feature(spark, matrix):
     assert l1["signal"]["kept"] and not l1["constant"]["kept"]
     gain = {r["feature"]: r for r in training.gain_importance(data, FEATURES, rounds=10).collect()}
     assert gain["signal"]["importance"] == 1.0 and gain["constant"]["importance"] == 0.0
+
+
+def test_settings_compared_on_the_same_folds(spark, matrix, scratch_dir):
+    features, plan = ["signal", "noise"], validation.FoldPlan(n=400, n_splits=2)
+    grid = {"boosted": (2, 8), "forest": (2, 4), "logistic": (0.001, 1.0)}
+    preds = tuning.setting_predictions(matrix, features, plan, f"{scratch_dir}/preds", grid, FAST)
+    got = tuning.compare_settings(preds)
+    rows = {(r.model, r.setting): r for r in got.collect()}
+    assert {(m, float(v)) for m, values in grid.items() for v in values} == set(rows)
+    assert {r.n_samples for r in rows.values()} == {250}
+    best = {m: min((rows[m, float(v)].log_loss, v) for v in values)[1] for m, values in grid.items()}
+    assert {k for k, r in rows.items() if r.chosen} == {(m, float(v)) for m, v in best.items()}
+    chosen = tuning.chosen_settings(got, FAST)
+    assert (chosen.boosted.rounds, chosen.forest.depth, chosen.logistic.C) == tuple(best.values())
+    # The first rounds of a longer fit are the model that a shorter fit gives.
+    short = training.walk_forward(matrix, features, plan, ["boosted"], tuning.with_setting(FAST, "boosted", 2))
+    both = preds.where("model = 'boosted' and setting = 2").select("fold", "match_id", F.col("p0").alias("q")).join(
+        short, ["fold", "match_id"])
+    assert both.count() == 250 and both.where("abs(p0 - q) > 1e-12").count() == 0
