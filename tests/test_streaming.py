@@ -42,3 +42,14 @@ def test_restart_and_replay_keep_latest_state(spark, scratch_dir):
     assert [(r["status"], r["home_goals"]) for r in third] == [("FT", 2)]
     assert run_to_completion(spark, stream).collect() == third
     assert [r["payload_id"] for r in stream.rejected(spark).collect()] == [2]
+
+
+def test_many_small_files_take_one_batch(spark, scratch_dir):
+    landing = os.path.join(scratch_dir, "landing")
+    t = dt.datetime(2023, 1, 7, 12)
+    for i in range(3):
+        landed_file(spark, landing, f"f{i}", [
+            (i, "fixtures", "L1", 2022, None, t + dt.timedelta(hours=i), fixtures_body(i, "1H"))])
+    stream = FeedStream(os.path.join(landing, "*"), os.path.join(scratch_dir, "out"))
+    assert [r["home_goals"] for r in run_to_completion(spark, stream).collect()] == [2]
+    assert len(os.listdir(stream.updates)) == 1
