@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from matchframe import schemas
 from matchframe.operators.standings import league_table
 from matchframe.session import as_instants, use_utc
+from matchframe.streaming.landing import landed
 
 MATCH = ("league", "season", "date", "home_team", "away_team", "home_goals", "away_goals", "home_xg", "away_xg")
 
@@ -29,11 +30,10 @@ class LeagueTableStream:
         self.changes = os.path.join(out, "changes")
         self.progress = os.path.join(out, "_checkpoints")
 
-    def run(self, spark: SparkSession, files_per_trigger: int = 1, available_now: bool = True):
+    def run(self, spark: SparkSession, files_per_trigger: int | None = None, available_now: bool = True):
         """Process landed files; with ``available_now`` the query stops when none is left."""
         use_utc(spark)
-        deliveries = as_instants(spark.readStream.schema(schemas.MATCH_RESULTS)
-                                 .option("maxFilesPerTrigger", files_per_trigger).parquet(self.landing))
+        deliveries = landed(spark, schemas.MATCH_RESULTS, self.landing, files_per_trigger)
         latest = deliveries.groupBy("match_id").agg(F.max_by(F.struct(*MATCH), "loaded_at").alias("m"),
                                                     F.max("loaded_at").alias("loaded_at"))
         changes = self.changes

@@ -2,6 +2,7 @@
 
 import datetime as dt
 import itertools
+import os
 import random
 from collections import defaultdict
 
@@ -94,3 +95,13 @@ def test_live_table_takes_corrections_and_survives_a_restart(spark, scratch_dir)
         assert sorted(stream.table(spark).collect()) == sorted(expected.collect())
     table = {r.team: (r["rank"], r.played, r.wins, r.draws, r.losses, r.goal_diff, r.points) for r in stream.table(spark).collect()}
     assert table == {"C": (1, 2, 1, 1, 0, 3, 4), "A": (2, 2, 0, 2, 0, 0, 2), "B": (3, 2, 0, 1, 1, -3, 1)}
+
+
+def test_files_landed_together_are_one_batch_of_the_live_table(spark, scratch_dir):
+    landing = f"{scratch_dir}/landing"
+    for batch in deliveries():
+        spark.createDataFrame(batch, MATCH_DDL).coalesce(1).write.mode("append").parquet(landing)
+    stream = LeagueTableStream(landing, f"{scratch_dir}/out")
+    stream.run(spark).awaitTermination()
+    assert len(os.listdir(stream.changes)) == 1
+    assert {r.team: r.points for r in stream.table(spark).collect()} == {"C": 4, "A": 2, "B": 1}
