@@ -59,6 +59,11 @@ def day(n: int, hour: int = 15, second: int = 0) -> dt.datetime:
     return dt.datetime(2022, 9, 3, hour, 0, second) + dt.timedelta(days=n)
 
 
+def plan_of(df) -> str:
+    """The physical plan, last step first."""
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
 @pytest.fixture
 def make_matches(spark):
     """Match rows from (match_id, date, home, away, hg, ag[, hxg, axg])."""

@@ -7,7 +7,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import day
+from conftest import day, plan_of
 from matchframe.functions.ema import add_ema_states, carry_before
 from matchframe.operators import form, reshape
 
@@ -108,3 +108,8 @@ def test_ema_matches_pandas_with_gaps(spark):
                 assert got is None
             else:
                 assert math.isclose(got, want, rel_tol=1e-9, abs_tol=1e-12)
+
+
+def test_team_history_takes_four_sorts(make_matches):
+    rows = form.team_features(reshape.team_rows(make_matches([(1, day(0), "A", "B", 1, 0)])))
+    assert plan_of(rows).count("Sort [") == 4

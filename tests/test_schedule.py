@@ -5,7 +5,8 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from conftest import day
-from matchframe.operators import form, reshape
+from matchframe import session
+from matchframe.operators import form, h2h, reshape
 
 
 def rows_for(make_matches, dates):
@@ -34,3 +35,11 @@ def test_rest_days_and_short_turnaround(make_matches):
     assert t[1]["days_rest"] is None and t[1]["short_turnaround"] is False
     assert t[2]["days_rest"] == 3.0 and t[2]["short_turnaround"] is False
     assert abs(t[3]["days_rest"] - 2.958333) < 1e-6 and t[3]["short_turnaround"] is True
+
+
+def test_larger_tables_take_more_tasks(spark, make_matches, monkeypatch):
+    monkeypatch.setattr(session, "TASK_ROWS", 1)
+    cores = spark.sparkContext.defaultParallelism
+    matches = make_matches([(i, day(i), f"H{i}", f"A{i}", 1, 0) for i in range(cores + 3)])
+    assert form.by_team(reshape.team_rows(matches), 2 * cores + 6).rdd.getNumPartitions() == 2 * cores + 6
+    assert h2h.with_prior_meetings(matches).rdd.getNumPartitions() == cores + 3
