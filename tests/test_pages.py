@@ -1,7 +1,9 @@
 """Schedule-table extraction and typed results from made-up pages."""
 
 import datetime as dt
+import random
 
+from matchframe.plans import ingest
 from matchframe.sources import pages
 
 # Made-up page for the test: an unrelated stats table first, header variants,
@@ -48,3 +50,39 @@ def test_results_rows(spark):
     assert (a["attendance"], a["matchweek"], a["referee"], a["season"]) == (60704, "1", "R. Ref", 2022)
     assert a["date"] == dt.datetime(2022, 8, 6)
     assert (b["away_team"], b["home_goals"], b["attendance"]) == ("Delta", None, None)
+
+
+# Pieces of markup made up for the test, many of them broken on purpose.
+PIECES = """<table>|<table id="sched_2020-2021">|<TABLE class='stats_table x'>|<thead>|</thead>|<tbody>|</tbody>|</table>|<tr>
+<tr class=thead>|<tr class="a&amp;b" class>|<tr class="x"/>|</tr>|<td>|<td/>|</td>|</td x="1">|<td a = "1">|<td a="1"b="2">|<td a="
+<th scope="col" data-x>|</th >|1 – 2| x &amp; y|&lt|<|< b|<br/>|<a href=/x/y>|<a href=x/>|</a>|<!-- <td>z</td> -->|<!-->|<!-- a -- b -->
+<!DOCTYPE html>|<![CDATA[x]]>|<?pi x>|<script>if(a<b)"<td>"</script>|<script src="x">|</script>|<style>td{}</style >|<script/>|"|>|</>
+""".replace("\n", "|").split("|")
+
+
+def test_plain_markup_is_read_as_the_parser_reads_it():
+    draw = random.Random(1)
+    for _ in range(5000):
+        page = "<table><tbody><tr><td>" + "".join(draw.choices(PIECES, k=draw.randint(1, 14))) + "</td></tr></tbody></table>"
+        fast, parser = pages._ScheduleScan(), pages._ScheduleScan()
+        fast.read(page)
+        parser.feed(page)
+        parser.close()
+        a, b = ([(t.id, t.classes, t.has_thead, t.has_tbody, t.headers, t.rows) for t in s.tables] for s in (fast, parser))
+        assert a == b, page
+
+
+def test_plain_pages_never_reach_the_parser(monkeypatch):
+    fed = []
+    monkeypatch.setattr(pages._ScheduleScan, "feed", lambda self, data: fed.append(data))
+    assert len(pages.schedule_records(PAGE)) == 3
+    assert fed == [""]
+
+
+def test_names_of_both_sides_come_from_one_parse(spark):
+    df = spark.createDataFrame([(7, 2022, "L1", dt.datetime(2023, 6, 1), PAGE)],
+                               "page_id bigint, season int, league string, fetched_at timestamp, html string")
+    aliases = spark.createDataFrame([(1, "Alpha", {"site": "Alpha FC"})], "entry_no bigint, team string, aliases map<string,string>")
+    report = ingest.name_report(pages.html_fixture_rows(df), aliases)
+    assert report._jdf.queryExecution().optimizedPlan().toString().count("MapInArrow") == 1
+    assert {(r.team, r.mapped) for r in report.collect()} == {("Alpha", True), ("Beta", False), ("Gamma", False), ("Delta & Co", False)}
