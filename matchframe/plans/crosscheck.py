@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from matchframe.plans.ingest import Landed
@@ -12,6 +12,7 @@ from matchframe.sources import feed, pages
 FINISHED = ("FT", "AET", "PEN")
 SOURCES = ("table", "pages", "feed")
 LIKE = 0.7  # least similarity of a name and a team
+MARKS = 4
 
 
 def latest_pages(landed: DataFrame) -> DataFrame:
@@ -67,41 +68,54 @@ def _pairs_of_letters(text: Column) -> Column:
     return F.array_distinct(F.transform(F.sequence(F.lit(1), F.char_length(text) + 1), lambda i: F.substr(padded, i, F.lit(2))))
 
 
-def _filed(texts: DataFrame, rarity: DataFrame) -> DataFrame:
-    """(text, words, gram): the rarest letter pairs of each text, so many that similar texts share one.
+def _marked(texts: DataFrame, text: str) -> DataFrame:
+    """Add the text's length and ``MARKS`` numbers whose bits stand for its letter pairs."""
+    bits = F.transform(_pairs_of_letters(F.col(text)), lambda pair: F.pmod(F.hash(pair), F.lit(64 * MARKS)))
 
-    Similar texts differ by at most 0.3 of the longer length, which is at most
-    1 / 0.7 of the own length, and each edit changes two pairs.
+    def mark(i: int) -> Column:
+        own = F.transform(F.filter(bits, lambda b: F.floor(b / 64) == i), lambda b: F.call_function("shiftleft", F.lit(1).cast("long"), b % 64))
+        return F.aggregate(own, F.lit(0).cast("long"), lambda x, y: x.bitwiseOR(y))
+    return texts.withColumns({f"{text}_size": F.char_length(text)} | {f"{text}_{i}": mark(i) for i in range(MARKS)})
+
+
+def _similar(names: DataFrame, teams: DataFrame) -> DataFrame:
+    """(text, words, other, similarity) of every similar name and team text with equal ``words``.
+
+    One edit takes away at most two letter pairs of either text and adds at
+    most two, so counting the bits that differ rules out most pairs before
+    the edits are counted.  Names are dealt into blocks, each compared with
+    all teams.
     """
-    grams = texts.select("text", "words", F.explode(_pairs_of_letters(F.col("text"))).alias("gram")).join(rarity, "gram", "left")
-    edits = F.floor(F.char_length("text") * ((1 - LIKE) / LIKE) + 1e-9).cast("int")
-    ordered = F.array_sort(F.collect_list(F.struct(F.coalesce("n", F.lit(0)).alias("n"), "gram")))
-    return grams.groupBy("text", "words").agg(ordered.alias("g")).select(
-        "text", "words", F.explode(F.slice("g.gram", F.lit(1), 2 * edits + 1)).alias("gram"))
+    blocks = 8 * names.sparkSession.sparkContext.defaultParallelism
+    a = _marked(names, "text").withColumn("block", F.pmod(F.xxhash64("text"), F.lit(blocks)).cast("int"))
+    b = _marked(teams, "other").withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
+    longer = F.greatest("text_size", "other_size")
+    edits = F.floor((1 - LIKE) * longer + 1e-9).cast("int")
+
+    def missing(x: str, y: str) -> Column:
+        return sum((F.bit_count(F.col(f"{x}_{i}").bitwiseAND(F.bitwise_not(f"{y}_{i}"))) for i in range(1, MARKS)),
+                   F.bit_count(F.col(f"{x}_0").bitwiseAND(F.bitwise_not(f"{y}_0"))))
+    near = (F.abs(F.col("text_size") - F.col("other_size")) <= edits) & \
+        (missing("text", "other") <= 2 * edits) & (missing("other", "text") <= 2 * edits)
+    distance = F.call_function("levenshtein", F.col("text"), F.col("other"), edits)  # -1 for more edits
+    return (a.repartition(blocks, "words", "block").join(b.repartition(blocks, "words", "block"), ["words", "block"])
+            .where(near & (distance >= 0)).select("text", "words", "other", (1 - distance / longer).alias("similarity")))
 
 
 def team_name_candidates(landed: Landed) -> DataFrame:
     """(source, name, teams, similarity): the most similar canonical teams of every unknown name.
 
-    A team is cut to as many words as the name has.  Only texts that share a
-    rare letter pair and have fitting lengths are compared; no similar pair is
-    missed.
+    A team is cut to as many words as the name has.
     """
     names = unknown_names(landed).withColumn("text", _plain(F.col("name"))) \
         .withColumn("words", F.size(F.split("text", " "))).cache()
     counts = [r["words"] for r in names.select("words").distinct().collect()]
     teams = (landed.aliases.select("team").distinct().withColumn("words", F.explode(F.array(*map(F.lit, counts or [1]))))
-             .withColumn("text", F.array_join(F.slice(F.split(_plain(F.col("team")), " "), F.lit(1), F.col("words")), " ")))
-    rarity = teams.select(F.explode(_pairs_of_letters(F.col("text"))).alias("gram")).groupBy("gram").agg(F.count("*").alias("n"))
-    a = _filed(names.select("text", "words").distinct(), rarity)
-    b = _filed(teams.select("text", "words").distinct(), rarity).withColumnRenamed("text", "other")
-    longer = F.greatest(F.char_length("text"), F.char_length("other"))
-    shorter = F.least(F.char_length("text"), F.char_length("other"))
-    similar = (a.join(b, ["words", "gram"]).where(shorter >= LIKE * longer - 1e-9).select("text", "words", "other").distinct()
-               .withColumn("similarity", 1 - F.levenshtein("text", "other") / longer).where(F.col("similarity") >= LIKE - 1e-12))
-    best = similar.groupBy("text", "words").agg(F.max("similarity").alias("similarity"))
-    found = (similar.join(best, ["text", "words", "similarity"])
-             .join(teams.withColumnRenamed("text", "other"), ["other", "words"])
+             .withColumn("other", F.array_join(F.slice(F.split(_plain(F.col("team")), " "), F.lit(1), F.col("words")), " ")))
+    similar = _similar(names.select("text", "words").distinct(), teams.select("other", "words").distinct())
+    best = F.max("similarity").over(Window.partitionBy("text", "words"))
+    found = (similar.withColumn("best", best).where(F.col("similarity") == F.col("best"))
+             .join(teams, ["other", "words"])
              .groupBy("text", "words").agg(F.array_sort(F.collect_set("team")).alias("teams"), F.max("similarity").alias("similarity")))
     return names.join(found, ["text", "words"], "left").select(
         "source", "name", F.coalesce("teams", F.array().cast("array<string>")).alias("teams"), "similarity")

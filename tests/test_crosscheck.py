@@ -40,6 +40,15 @@ def test_name_candidates_equal_a_comparison_with_every_team(spark, sf001):
     assert {len(r.teams) for r in got} >= {0, 1}
 
 
+def test_few_names_and_teams_are_compared_in_many_tasks(spark):
+    texts = [f"team {i:03d}" for i in range(300)]
+    names = spark.createDataFrame([(t, 2) for t in texts], "text string, words int")
+    found = crosscheck._similar(names, names.withColumnRenamed("text", "other"))
+    sizes = found.rdd.glom().map(len).collect()
+    assert sum(sizes) == sum(1 - distance(a, b) / 8 >= 0.7 for a in texts for b in texts)
+    assert max(sizes) < sum(sizes) / 4
+
+
 def test_score_crosscheck_equals_plain_grouping(spark, sf001):
     landed = jobs.landed(spark, sf001)
     newest = {}
