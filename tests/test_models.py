@@ -1,6 +1,7 @@
 """Model invariants on a small made-up matrix with a planted signal."""
 
 import datetime as dt
+import glob
 import random
 
 import pytest
@@ -74,6 +75,8 @@ def test_settings_compared_on_the_same_folds(spark, matrix, scratch_dir):
     features, plan = ["signal", "noise"], validation.FoldPlan(n=400, n_splits=2)
     grid = {"boosted": (2, 8), "forest": (2, 4), "logistic": (0.001, 1.0)}
     preds = tuning.setting_predictions(matrix, features, plan, f"{scratch_dir}/preds", grid, FAST)
+    # One write for the boosted trees of both folds, and one for each other setting and fold.
+    assert len(glob.glob(f"{scratch_dir}/preds/fit=*")) == 1 + 2 * 2 * 2
     got = tuning.compare_settings(preds)
     rows = {(r.model, r.setting): r for r in got.collect()}
     assert {(m, float(v)) for m, values in grid.items() for v in values} == set(rows)
