@@ -90,3 +90,11 @@ def test_settings_compared_on_the_same_folds(spark, matrix, scratch_dir):
     both = preds.where("model = 'boosted' and setting = 2").select("fold", "match_id", F.col("p0").alias("q")).join(
         short, ["fold", "match_id"])
     assert both.count() == 250 and both.where("abs(p0 - q) > 1e-12").count() == 0
+
+
+def test_fits_use_every_core_when_a_table_is_read_into_one_partition(spark):
+    cores = spark.sparkContext.defaultParallelism
+    rows = 5_000 * cores
+    one = spark.range(rows).coalesce(1)
+    assert training.sized(one, rows).rdd.getNumPartitions() == cores
+    assert training.sized(spark.range(900), 900).rdd.getNumPartitions() == 1
