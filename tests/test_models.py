@@ -98,3 +98,19 @@ def test_fits_use_every_core_when_a_table_is_read_into_one_partition(spark):
     one = spark.range(rows).coalesce(1)
     assert training.sized(one, rows).rdd.getNumPartitions() == cores
     assert training.sized(spark.range(900), 900).rdd.getNumPartitions() == 1
+
+
+def test_folds_fitted_side_by_side_share_the_cores(spark):
+    cores = spark.sparkContext.defaultParallelism
+    n = 5_000 * cores
+    data = spark.range(n).select(
+        F.col("id").alias("match_id"), F.timestamp_seconds(F.col("id") * 3600).alias("date"),
+        (F.col("id") % 3).cast("int").alias("target"), (F.col("id") % 7).cast("double").alias("signal"))
+    plan = validation.FoldPlan(n=n, n_splits=4)
+    rows = training.FoldRows(data, ["signal"], plan)
+    assert rows.indexed.rdd.getNumPartitions() == cores
+    for fold, _, end, _, _ in plan.bounds():
+        train = rows.training(fold)
+        assert train.count() == end
+        assert train.rdd.getNumPartitions() == max(-(-end // training.ROWS_PER_PARTITION), -(-cores // 4))
+    rows.indexed.unpersist()
